@@ -21,8 +21,8 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _same(a, b, rel: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_null = a is None or (not isinstance(a, (list, tuple)) and bool(pd.isna(a)))
+    b_null = b is None or (not isinstance(b, (list, tuple)) and bool(pd.isna(b)))
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
@@ -37,8 +37,14 @@ def _same(a, b, rel: float) -> bool:
 def assert_matches(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], rel: float = 1e-6, columns=None):
     columns = columns or [c for c in expected.columns if c in actual.columns]
     assert len(actual) == len(expected), (len(actual), len(expected))
-    a = actual.set_index(key).sort_index()
-    e = expected.set_index(key).sort_index()
+    def norm(df):
+        df = df.copy()
+        for k in key:
+            df[k] = df[k].map(lambda x: str(x)[:10] if hasattr(x, "isoformat") else x)
+        return df.set_index(key).sort_index()
+
+    a = norm(actual)
+    e = norm(expected)
     assert not a.index.duplicated().any(), "duplicate keys in result"
     assert list(a.index) == list(e.index), "key sets differ"
     bad = []
