@@ -37,3 +37,23 @@ def long_cte(measures: list[str], source: str = "stm", name: str = "lng") -> str
         f"(SELECT customer_ID, S_2, statement_id, {casts} FROM {source}) "
         f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(measures)})))"
     )
+
+
+def long_all_cte(source: str = "stm", name: str = "lng") -> str:
+    """All 175 measures unpivoted: numeric ones in ``value``, text-coded
+    ones in ``text_value``."""
+    nums = [m for m in MEASURES if m not in TEXT_CODES]
+    casts = ", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in nums)
+    return (
+        f"{name} AS (SELECT customer_ID, S_2, statement_id, column_name, value, CAST(NULL AS VARCHAR) AS text_value "
+        f"FROM (SELECT customer_ID, S_2, statement_id, {casts} FROM {source}) "
+        f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(nums)})) "
+        "UNION ALL "
+        "SELECT customer_ID, S_2, statement_id, column_name, CAST(NULL AS DOUBLE) AS value, text_value "
+        f"FROM (SELECT customer_ID, S_2, statement_id, {', '.join(TEXT_CODES)} FROM {source}) "
+        f"UNPIVOT INCLUDE NULLS (text_value FOR column_name IN ({', '.join(TEXT_CODES)})))"
+    )
+
+
+def in_list(names: list[str]) -> str:
+    return "(" + ", ".join(f"'{n}'" for n in names) + ")"

@@ -17,7 +17,7 @@ from ledgerlens.operators.history import with_order, with_positions
 from ledgerlens.operators.panel import ORD, to_long
 from ledgerlens.operators.summaries import from_wide, summarise, to_wide
 from ledgerlens.plans.common import labels, test_panel, train_panel
-from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, long_cte, statements_cte
+from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, in_list, long_all_cte, long_cte, statements_cte
 from ledgerlens.schema import CAT11, CAT12, DATE, KEY, LABEL, MEASURES, SEQ, family_of
 from ledgerlens.workspace import run_folder
 
@@ -97,6 +97,28 @@ def family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_FAMILY = _family_stats(MEASURES)
+
+
+def _only(stat: str, expr: str) -> str:
+    return f"CASE WHEN column_name IN {in_list(_FAMILY[stat])} THEN {expr} END"
+
+
+FAMILY_SUMMARY_SQL = f"""
+WITH {statements_cte('train_statements')},
+{long_all_cte()}
+SELECT customer_ID, column_name,
+       {_only('mean', 'avg(value)')} AS mean, {_only('std', 'stddev_samp(value)')} AS std,
+       {_only('min', 'min(value)')} AS min, {_only('max', 'max(value)')} AS max,
+       {_only('var', 'var_samp(value)')} AS var, {_only('median', 'median(value)')} AS median,
+       {_only('last', 'last(value ORDER BY S_2, statement_id) FILTER (WHERE value IS NOT NULL)')} AS last,
+       last(text_value ORDER BY S_2, statement_id) FILTER (WHERE text_value IS NOT NULL) AS last_text,
+       {_only('count', 'count(value) + count(text_value)')} AS count,
+       {_only('nunique', 'count(DISTINCT value) + count(DISTINCT text_value)')} AS nunique
+FROM lng GROUP BY customer_ID, column_name
+"""
+
+
 def avg_min_max_table(panel: DataFrame) -> DataFrame:
     nums = _numeric(panel)
     long = to_long(panel, [KEY], nums)
@@ -169,6 +191,37 @@ def _single_precision(df: DataFrame, with_label: bool) -> DataFrame:
     return df.select(*cols)
 
 
+def _summary_diff_sql(table: str, with_label: bool) -> str:
+    nums = in_list([m for m in MEASURES if m not in CAT11])
+    cats = in_list(CAT11)
+    label_col = "any_value(t.target) AS target," if with_label else ""
+    label_join = "JOIN train_labels t ON p.customer_ID = t.customer_ID" if with_label else ""
+    return f"""
+WITH {statements_cte(table)},
+{long_all_cte()},
+p AS (SELECT *, row_number() OVER (PARTITION BY customer_ID, column_name ORDER BY S_2 DESC, statement_id DESC) AS e
+      FROM lng)
+SELECT p.customer_ID, column_name, {label_col}
+       CAST(CASE WHEN column_name IN {nums} THEN avg(value) END AS FLOAT) AS mean,
+       CAST(CASE WHEN column_name IN {nums} THEN stddev_samp(value) END AS FLOAT) AS std,
+       CAST(CASE WHEN column_name IN {nums} THEN min(value) END AS FLOAT) AS min,
+       CAST(CASE WHEN column_name IN {nums} THEN max(value) END AS FLOAT) AS max,
+       CAST(last(value ORDER BY S_2, statement_id) FILTER (WHERE value IS NOT NULL) AS FLOAT) AS last,
+       CAST(CASE WHEN column_name IN {nums}
+                 THEN max(value) FILTER (WHERE e = 1) - max(value) FILTER (WHERE e = 2) END AS FLOAT) AS diff1,
+       last(text_value ORDER BY S_2, statement_id) FILTER (WHERE text_value IS NOT NULL) AS last_text,
+       CAST(CASE WHEN column_name IN {cats} THEN count(value) + count(text_value) END AS INTEGER) AS count,
+       CAST(CASE WHEN column_name IN {cats} THEN count(DISTINCT value) + count(DISTINCT text_value) END AS INTEGER)
+           AS nunique
+FROM p {label_join}
+GROUP BY p.customer_ID, column_name
+"""
+
+
+SUMMARY_DIFF_TRAIN_SQL = _summary_diff_sql("train_statements", True)
+SUMMARY_DIFF_TEST_SQL = _summary_diff_sql("test_statements", False)
+
+
 def summary_diff_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training feature table: numeric and categorical summaries plus
     last-step differences, joined to the label (unlabelled customers drop)."""
@@ -200,6 +253,26 @@ def last_value_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ratio_sql(num: str, den: str) -> str:
+    return (f"CASE WHEN {num} IS NULL OR {den} IS NULL THEN NULL WHEN {den} = 0 AND {num} > 0 THEN 'Infinity'::DOUBLE "
+            f"WHEN {den} = 0 AND {num} < 0 THEN '-Infinity'::DOUBLE WHEN {den} = 0 THEN NULL ELSE {num} / {den} END")
+
+
+LAST_VALUE_RATIOS_SQL = f"""
+WITH {statements_cte('train_statements')},
+{long_cte(NUMERIC_NOT_CAT12)},
+s AS (SELECT customer_ID, column_name,
+             last(value ORDER BY S_2, statement_id) FILTER (WHERE value IS NOT NULL) AS l,
+             first(value ORDER BY S_2, statement_id) FILTER (WHERE value IS NOT NULL) AS f,
+             avg(value) AS mu, max(value) AS mx, min(value) AS mn
+      FROM lng GROUP BY customer_ID, column_name)
+SELECT customer_ID, column_name, {_ratio_sql('l', 'f')} AS last_first_div, l - mu AS last_mean_sub,
+       {_ratio_sql('l', 'mu')} AS last_mean_div, {_ratio_sql('l', 'mx')} AS last_max_div,
+       {_ratio_sql('l', 'mn')} AS last_min_div
+FROM s
+"""
+
+
 def latest_statement_table(panel: DataFrame) -> DataFrame:
     """Each customer's whole last statement in long form, NULLs kept."""
     ordered = with_order(panel)
@@ -219,6 +292,15 @@ def latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_statement_table(train_panel(spark, data_dir))
 
 
+LATEST_STATEMENT_SQL = f"""
+WITH {statements_cte('train_statements')},
+{long_all_cte()}
+SELECT customer_ID, max(S_2) AS S_2, last(statement_id ORDER BY S_2, statement_id) AS statement_id, column_name,
+       last(value ORDER BY S_2, statement_id) AS value, last(text_value ORDER BY S_2, statement_id) AS text_value
+FROM lng GROUP BY customer_ID, column_name
+"""
+
+
 def snapshot_table(panel: DataFrame) -> DataFrame:
     """Last-statement values, mean and std of non-categorical measures, and
     tenure (days first to last statement, start month) on every row."""
@@ -243,6 +325,19 @@ def snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_table(train_panel(spark, data_dir))
 
 
+SNAPSHOT_FEATURES_SQL = f"""
+WITH {statements_cte('train_statements')},
+{long_all_cte()}
+SELECT customer_ID, column_name,
+       last(value ORDER BY S_2, statement_id) AS value, last(text_value ORDER BY S_2, statement_id) AS text_value,
+       CASE WHEN column_name NOT IN {in_list(CAT11)} THEN avg(value) END AS mean,
+       CASE WHEN column_name NOT IN {in_list(CAT11)} THEN stddev_samp(value) END AS std,
+       CAST(datediff('day', min(S_2), max(S_2)) AS INTEGER) AS S_2_period,
+       strftime(min(S_2), '%m') AS S_2_start_month
+FROM lng GROUP BY customer_ID, column_name
+"""
+
+
 def lifetime_table(panel: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     new_customer = (n == 1) & (F.max("B_3").isNull() | F.max("D_104").isNull())
@@ -256,3 +351,11 @@ def lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last statement date and lifetime; a one-statement customer missing
     ``B_3`` or ``D_104`` is new (0.5)."""
     return lifetime_table(train_panel(spark, data_dir))
+
+
+LIFETIME_SQL = f"""
+WITH {statements_cte('train_statements')}
+SELECT customer_ID, max(S_2) AS S_2,
+       CASE WHEN count(*) = 1 AND (max(B_3) IS NULL OR max(D_104) IS NULL) THEN 0.5 ELSE CAST(count(*) AS DOUBLE) END AS LT
+FROM stm GROUP BY customer_ID
+"""
