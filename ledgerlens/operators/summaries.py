@@ -7,7 +7,7 @@ order key and computes, per ``(entity, column_name)``, any of:
 mean, avg  average of non-null values
 std, var   sample forms, NULL below two values
 min, max   extremes of non-null values
-median     exact, averaging the middle pair
+median     exact, averaging the middle pair (distributed order statistic)
 skew       bias-corrected sample skewness (NULL below 3, 0 if constant)
 first      first non-null value in statement order
 last       last non-null value in statement order (``last_text`` for text)
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import first_non_null, last_non_null, sample_skew
 from ledgerlens.operators.panel import ORD
+from ledgerlens.operators.quantiles import exact_quantiles
 
 StatFn = Callable[[Column, Column], Column]
 
@@ -82,8 +83,12 @@ def summarise(
     by = list(by)
     v, o = F.col("value"), F.col(ORD) if ORD in long_df.columns else None
     aggs: list[Column] = []
+    median_cols: list[str] | None = None
     for name, cols in stats.items():
         cols = None if cols is None else list(cols)
+        if name == "median":
+            median_cols = cols
+            continue
         if name == "count":
             present = F.when(F.col("value").isNotNull() | F.col("text_value").isNotNull(), F.lit(1))
             agg = F.count(_masked(present, cols))
@@ -96,7 +101,18 @@ def summarise(
         aggs.append(agg.alias(name))
     if text_last:
         aggs.append(last_non_null(F.col("text_value"), o).alias("last_text"))
-    return long_df.groupBy(*by, "column_name").agg(*aggs)
+    out = long_df.groupBy(*by, "column_name").agg(*aggs)
+    if "median" not in stats:
+        return out
+    # The exact median buffers a group's values when computed by an
+    # aggregate; the order-statistic operator spreads large groups (a
+    # customer with a huge history) over many tasks instead.
+    present = long_df.where(v.isNotNull())
+    if median_cols is not None:
+        present = present.where(F.col("column_name").isin(median_cols))
+    medians = exact_quantiles(present, [*by, "column_name"], "value", {"median": 0.5})
+    names = list(stats) + (["last_text"] if text_last else [])
+    return out.join(medians, [*by, "column_name"], "left").select(*by, "column_name", *names)
 
 
 def to_wide(stats_df: DataFrame, key: str, columns: list[str], stat_names: list[str]) -> DataFrame:

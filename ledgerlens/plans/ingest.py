@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from ledgerlens.functions.columns import parse_iso_date
 from ledgerlens.operators.panel import to_long
 from ledgerlens.plans.common import labels, raw_test, raw_train, train_panel
-from ledgerlens.plans.sqlparts import statements_cte
-from ledgerlens.schema import CAT12, DATE, KEY, LABEL, MEASURES, SEQ
+from ledgerlens.plans.sqlparts import long_all_cte, statements_cte
+from ledgerlens.schema import CAT12, DATE, KEY, LABEL, MEASURES, SEQ, measure_type
 from ledgerlens.sources.feather import export_feather
 from ledgerlens.sources.statements import clean_statements, ingest
 from ledgerlens.workspace import run_folder
@@ -38,6 +38,19 @@ def ingest_test_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(raw_test(spark, data_dir), "ingest_test_statements")
 
 
+def panel_long_sql(table: str) -> str:
+    """DuckDB statement of the clean panel of ``table`` in long form."""
+    return f"""
+WITH {statements_cte(table)},
+{long_all_cte()}
+SELECT statement_id, customer_ID, S_2, column_name, value, text_value FROM lng
+"""
+
+
+INGEST_TRAIN_STATEMENTS_SQL = panel_long_sql("train_statements")
+INGEST_TEST_STATEMENTS_SQL = panel_long_sql("test_statements")
+
+
 def _quality_checks(raw: DataFrame, table_name: str) -> DataFrame:
     date_ok = parse_iso_date(F.col(DATE))
     floats = [f.name for f in raw.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
@@ -73,6 +86,30 @@ def statement_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _quality_sql(table: str) -> str:
+    floats = [m for m in MEASURES if isinstance(measure_type(m), T.FloatType)]
+    nan = " + ".join(f"count(*) FILTER (WHERE isnan({m}))" for m in floats)
+    valid = "(regexp_full_match(S_2, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(S_2, '%Y-%m-%d') IS NOT NULL)"
+    checks = "total_rows, null_date, malformed_date, repeated_rows, restated_statements, upper_case_keys, nan_cells, customers"
+    return f"""
+SELECT '{table}' AS table_name, check_name, CAST(row_count AS BIGINT) AS row_count FROM (
+  SELECT count(*) AS total_rows,
+         count(*) FILTER (WHERE S_2 IS NULL) AS null_date,
+         count(*) FILTER (WHERE S_2 IS NOT NULL AND NOT coalesce({valid}, false)) AS malformed_date,
+         count(*) - count(DISTINCT statement_id) AS repeated_rows,
+         count(DISTINCT statement_id) FILTER (WHERE {valid})
+           - count(DISTINCT customer_ID || '|' || S_2) FILTER (WHERE {valid}) AS restated_statements,
+         count(*) FILTER (WHERE regexp_matches(customer_ID, '[A-Z]')) AS upper_case_keys,
+         {nan} AS nan_cells,
+         count(DISTINCT customer_ID) AS customers
+  FROM {table}
+) UNPIVOT (row_count FOR check_name IN ({checks}))
+"""
+
+
+STATEMENT_QUALITY_REPORT_SQL = _quality_sql("train_statements") + " UNION ALL " + _quality_sql("test_statements")
+
+
 def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer-date pairs carried by several statement ids, and the id kept."""
     panel = train_panel(spark, data_dir)

@@ -126,3 +126,19 @@ def read_features(spark: SparkSession, log_path: str) -> DataFrame:
         F.col("r.B_11_max").cast("float").alias("B_11_max"),
         F.col("r.D_39_max").cast("float").alias("D_39_max"),
     )
+
+
+def feature_refresh_sql(table: str = "train_statements") -> str:
+    """DuckDB statement of the same features computed over a whole table."""
+    from ledgerlens.plans.sqlparts import statements_cte
+
+    return f"""
+WITH {statements_cte(table)}
+SELECT customer_ID, count(*) AS S_2_count, min(S_2) AS S_2_first, max(S_2) AS S_2_last, avg(P_2) AS P_2_mean,
+       last(P_2 ORDER BY S_2, statement_id) FILTER (WHERE P_2 IS NOT NULL) AS P_2_last,
+       max(B_11) AS B_11_max, max(D_39) AS D_39_max
+FROM stm GROUP BY customer_ID
+"""
+
+
+FEATURE_REFRESH_SQL = feature_refresh_sql()
