@@ -1,44 +1,61 @@
 """Statement positions within each customer's history.
 
-``positions`` numbers every statement of a customer in statement order
-(``S_2``, then ``statement_id``) with the skew-safe sequence operator, on a
-narrow three-column projection, and joins the numbers back on the uniform
-``statement_id`` key. The panel itself is never shuffled by customer.
+``with_order`` numbers every statement of a customer in statement order
+(``S_2``, then ``statement_id``): ``_ord`` (1 = first statement),
+``_from_end`` (1 = last statement), ``_n`` (statements of the customer) and
+optionally ``lag_S_2`` (previous statement date).
+
+Ordinary customers are numbered by a window partitioned by customer; the
+panel is shuffled by customer once, and later aggregations by customer reuse
+that partitioning. Customers too large for one task (see
+``operators.hot``) are numbered by the skew-safe sequence operator on a
+narrow projection and joined back on the unique ``statement_id``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.hot import hot_groups
 from ledgerlens.operators.panel import ORD
 from ledgerlens.operators.sequence import sequence
 from ledgerlens.operators.summaries import FROM_END
 from ledgerlens.schema import DATE, KEY, SEQ
 
 
-def positions(panel: DataFrame, *, lag_date: bool = False) -> DataFrame:
-    """``statement_id`` with ``_ord`` (1 = first statement), ``_from_end``
-    (1 = last statement), ``_n`` (statements of the customer) and optionally
-    ``lag_S_2`` (previous statement date)."""
+def _windowed(panel: DataFrame, lag_date: bool) -> DataFrame:
+    ordered = Window.partitionBy(KEY).orderBy(F.col(DATE).asc_nulls_first(), F.col(SEQ).asc_nulls_first())
+    whole = Window.partitionBy(KEY)
+    rn = F.row_number().over(ordered)
+    n = F.count(F.lit(1)).over(whole)
+    cols = {ORD: rn.cast("long"), "_n": n.cast("long")}
+    if lag_date:
+        cols[f"lag_{DATE}"] = F.lag(DATE).over(ordered)
+    out = panel.withColumns(cols)
+    return out.withColumn(FROM_END, F.col("_n") - F.col(ORD) + 1)
+
+
+def _sequenced(panel: DataFrame, lag_date: bool) -> DataFrame:
     narrow = panel.select(KEY, DATE, SEQ)
     seq = sequence(narrow, [KEY], [(DATE, True), (SEQ, True)], lag=[DATE] if lag_date else [])
-    cols = [
-        F.col(SEQ),
-        F.col("seq_rn").alias(ORD),
-        (F.col("seq_n") - F.col("seq_rn") + 1).alias(FROM_END),
-        F.col("seq_n").alias("_n"),
-    ]
+    cols = [F.col(SEQ), F.col("seq_rn").alias(ORD), F.col("seq_n").alias("_n")]
     if lag_date:
         cols.append(F.col(f"lag_{DATE}"))
-    return seq.select(*cols)
+    out = panel.join(seq.select(*cols), SEQ)
+    return out.withColumn(FROM_END, F.col("_n") - F.col(ORD) + 1)
 
 
-def with_order(panel: DataFrame, *, lag_date: bool = False) -> DataFrame:
+def with_order(panel: DataFrame, *, lag_date: bool = False, hot_threshold: int | None = None) -> DataFrame:
     """The panel with each statement's position in its customer's history."""
     if ORD in panel.columns:
         return panel
-    return panel.join(positions(panel, lag_date=lag_date), SEQ)
+    hot = hot_groups(panel.select(KEY), [KEY], hot_threshold)
+    if hot is None:
+        return _windowed(panel, lag_date)
+    windowed = _windowed(panel.join(hot, KEY, "left_anti"), lag_date)
+    sequenced = _sequenced(panel.join(hot, KEY, "left_semi"), lag_date)
+    return windowed.unionByName(sequenced.select(*windowed.columns))
 
 
 with_positions = with_order

@@ -1,11 +1,13 @@
-"""Exact interpolated quantiles of large groups.
-
-``percentile`` and ``median`` keep every distinct value of a group in one
-aggregation buffer, which is fine for a customer's history but not for a
-group holding a large share of all rows (a month, a whole column). Here each
-group's values are numbered in order with the skew-safe sequence operator,
-and the quantile at fraction f is read at 0-based position f * (n - 1),
-interpolating linearly between the two neighbouring values. Memory per task
+"""Exact interpolated quantiles of groups of any size.
+
+The quantile at fraction f is the value at 0-based position f * (n - 1) of
+the group's sorted values, interpolating linearly between neighbours.
+
+Ordinary groups use Spark's exact ``percentile`` aggregate, which keeps a
+group's values in one aggregation buffer; that is fine for a group below
+the hot threshold (see ``operators.hot``). Hot groups (a month, a whole
+column, a customer with a huge history) are numbered in value order by the
+skew-safe sequence operator and read at their positions, so memory per task
 stays bounded by the partition size, whatever the group size.
 """
 
@@ -16,16 +18,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.hot import hot_groups
 from ledgerlens.operators.sequence import sequence
 
 
-def exact_quantiles(
-    df: DataFrame, group_cols: Sequence[str], value: str, fractions: Mapping[str, float]
-) -> DataFrame:
-    """One row per group with a column per named fraction. NULL values must
-    be filtered out by the caller."""
-    group_cols = list(group_cols)
-    narrow = df.select(*group_cols, F.col(value).cast("double").alias("_v"))
+def _by_sequence(narrow: DataFrame, group_cols: list[str], fractions: Mapping[str, float]) -> DataFrame:
     numbered = sequence(narrow, group_cols, [("_v", True)])
     rn, n = F.col("seq_rn"), F.col("seq_n")
     aggs = []
@@ -34,9 +31,33 @@ def exact_quantiles(
         lo = F.floor(pos) + 1
         hi = F.ceil(pos) + 1
         weight = pos - F.floor(pos)
-        numbered = numbered.withColumn(f"_{name}_lo", F.when(rn == lo, F.col("_v"))).withColumn(
-            f"_{name}_hi", F.when(rn == hi, F.col("_v"))
-        ).withColumn(f"_{name}_w", weight)
+        numbered = numbered.withColumns({
+            f"_{name}_lo": F.when(rn == lo, F.col("_v")),
+            f"_{name}_hi": F.when(rn == hi, F.col("_v")),
+            f"_{name}_w": weight,
+        })
         lo_v, hi_v = F.max(f"_{name}_lo"), F.max(f"_{name}_hi")
         aggs.append((lo_v + (hi_v - lo_v) * F.max(f"_{name}_w")).alias(name))
     return numbered.groupBy(*group_cols).agg(*aggs)
+
+
+def _by_aggregate(narrow: DataFrame, group_cols: list[str], fractions: Mapping[str, float]) -> DataFrame:
+    return narrow.groupBy(*group_cols).agg(
+        *[F.percentile(F.col("_v"), float(f)).alias(name) for name, f in fractions.items()]
+    )
+
+
+def exact_quantiles(
+    df: DataFrame, group_cols: Sequence[str], value: str, fractions: Mapping[str, float],
+    *, hot_threshold: int | None = None,
+) -> DataFrame:
+    """One row per group with a column per named fraction. NULL values must
+    be filtered out by the caller."""
+    group_cols = list(group_cols)
+    narrow = df.select(*group_cols, F.col(value).cast("double").alias("_v"))
+    hot = hot_groups(narrow, group_cols, hot_threshold)
+    if hot is None:
+        return _by_aggregate(narrow, group_cols, fractions)
+    ordinary = _by_aggregate(narrow.join(hot, group_cols, "left_anti"), group_cols, fractions)
+    large = _by_sequence(narrow.join(hot, group_cols, "left_semi"), group_cols, fractions)
+    return ordinary.unionByName(large)

@@ -113,3 +113,22 @@ def test_splits_are_disjoint_complete_and_partition_independent(spark):
     b = {r["customer_ID"]: r["split"] for r in random_split_of(keys.repartition(7)).collect()}
     assert a == b
     assert sum(v == "validation" for v in a.values()) == int(np.ceil(0.2 * 301))
+
+
+def test_hot_groups_take_the_sequence_path_with_equal_results(spark):
+    import datetime as dt
+
+    from ledgerlens.operators.history import with_order
+
+    rows, df = _groups_table(spark)
+    panel = df.select(F.col("g").alias("customer_ID"), F.date_add(F.lit(dt.date(2017, 3, 1)), F.col("t")).alias("S_2"),
+                      F.col("id").alias("statement_id"))
+    plain = {r["statement_id"]: (r["_ord"], r["_n"], r["_from_end"], r["lag_S_2"])
+             for r in with_order(panel, lag_date=True).collect()}
+    split = {r["statement_id"]: (r["_ord"], r["_n"], r["_from_end"], r["lag_S_2"])
+             for r in with_order(panel, lag_date=True, hot_threshold=50).collect()}
+    assert plain == split
+    q_plain = sorted(tuple(r) for r in exact_quantiles(df.where("x is not null"), ["g"], "x", {"m": 0.5}).collect())
+    q_split = sorted(tuple(r) for r in exact_quantiles(df.where("x is not null"), ["g"], "x", {"m": 0.5},
+                                                        hot_threshold=50).collect())
+    assert q_plain == q_split
