@@ -46,11 +46,24 @@ def _sequenced(panel: DataFrame, lag_date: bool) -> DataFrame:
     return out.withColumn(FROM_END, F.col("_n") - F.col(ORD) + 1)
 
 
-def with_order(panel: DataFrame, *, lag_date: bool = False, hot_threshold: int | None = None) -> DataFrame:
-    """The panel with each statement's position in its customer's history."""
+_DETECT = object()
+
+
+def hot_customers(panel: DataFrame, hot_threshold: int | None = None) -> DataFrame | None:
+    """Keys of customers too large for one task, or None when there are none."""
+    return hot_groups(panel.select(KEY), [KEY], hot_threshold)
+
+
+def with_order(panel: DataFrame, *, lag_date: bool = False, hot_threshold: int | None = None,
+               hot=_DETECT) -> DataFrame:
+    """The panel with each statement's position in its customer's history.
+
+    ``hot`` takes the result of ``hot_customers`` when the caller already
+    has it (it then also knows that no finer group is hot when it is None)."""
     if ORD in panel.columns:
         return panel
-    hot = hot_groups(panel.select(KEY), [KEY], hot_threshold)
+    if hot is _DETECT:
+        hot = hot_customers(panel, hot_threshold)
     if hot is None:
         return _windowed(panel, lag_date)
     windowed = _windowed(panel.join(hot, KEY, "left_anti"), lag_date)

@@ -24,19 +24,22 @@ BROADCAST_HOT_KEYS = 10_000
 
 
 def hot_groups(df: DataFrame, group_cols: Sequence[str], threshold: int | None = None) -> DataFrame | None:
-    """Keys of the hot groups, or None when there are none."""
+    """Keys of the hot groups, or None when there are none.
+
+    One pass finds the total and the largest group; a second pass counts
+    the hot keys only when the largest group is hot."""
     group_cols = list(group_cols)
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    for c in group_cols:
+        counts = counts.where(F.col(c).isNotNull())
+    total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if threshold is None:
-        total = counts.agg(F.sum("_rows")).first()[0] or 0
-        threshold = max(MIN_HOT_ROWS, total // max(parts, 1))
+        threshold = max(MIN_HOT_ROWS, (total or 0) // max(parts, 1))
+    if largest is None or largest <= threshold:
+        return None
     hot = counts.where(F.col("_rows") > threshold)
-    for c in group_cols:
-        hot = hot.where(F.col(c).isNotNull())
     n_hot = hot.count()
-    if n_hot == 0:
-        return None
     keys = hot.select(*group_cols)
     return F.broadcast(keys) if n_hot <= BROADCAST_HOT_KEYS else keys
 

@@ -3,9 +3,10 @@
 The quantile at fraction f is the value at 0-based position f * (n - 1) of
 the group's sorted values, interpolating linearly between neighbours.
 
-Ordinary groups use Spark's exact ``percentile`` aggregate, which keeps a
-group's values in one aggregation buffer; that is fine for a group below
-the hot threshold (see ``operators.hot``). Hot groups (a month, a whole
+Ordinary groups are numbered by a window partitioned by group and ordered
+by value (a sort inside each task, no aggregation buffer of values), and
+only the rows at the needed positions reach the final aggregate; a group
+below the hot threshold (see ``operators.hot``) fits one task. Hot groups (a month, a whole
 column, a customer with a huge history) are numbered in value order by the
 skew-safe sequence operator and read at their positions, so memory per task
 stays bounded by the partition size, whatever the group size.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.hot import hot_groups
@@ -41,23 +42,38 @@ def _by_sequence(narrow: DataFrame, group_cols: list[str], fractions: Mapping[st
     return numbered.groupBy(*group_cols).agg(*aggs)
 
 
-def _by_aggregate(narrow: DataFrame, group_cols: list[str], fractions: Mapping[str, float]) -> DataFrame:
-    return narrow.groupBy(*group_cols).agg(
-        *[F.percentile(F.col("_v"), float(f)).alias(name) for name, f in fractions.items()]
-    )
+def _by_window(narrow: DataFrame, group_cols: list[str], fractions: Mapping[str, float]) -> DataFrame:
+    ordered = Window.partitionBy(*group_cols).orderBy("_v")
+    whole = Window.partitionBy(*group_cols)
+    numbered = narrow.withColumns({
+        "_rn": F.row_number().over(ordered),
+        "_n": F.count(F.lit(1)).over(whole),
+    })
+    rn, n = F.col("_rn"), F.col("_n")
+    positions = {name: (n - 1).cast("double") * F.lit(float(f)) for name, f in fractions.items()}
+    needed = F.lit(False)
+    for pos in positions.values():
+        needed = needed | (rn == F.floor(pos) + 1) | (rn == F.ceil(pos) + 1)
+    aggs = []
+    for name, pos in positions.items():
+        lo_v = F.max(F.when(rn == F.floor(pos) + 1, F.col("_v")))
+        hi_v = F.max(F.when(rn == F.ceil(pos) + 1, F.col("_v")))
+        aggs.append((lo_v + (hi_v - lo_v) * F.max(pos - F.floor(pos))).alias(name))
+    return numbered.where(needed).groupBy(*group_cols).agg(*aggs)
 
 
 def exact_quantiles(
     df: DataFrame, group_cols: Sequence[str], value: str, fractions: Mapping[str, float],
-    *, hot_threshold: int | None = None,
+    *, hot_threshold: int | None = None, bounded: bool = False,
 ) -> DataFrame:
     """One row per group with a column per named fraction. NULL values must
-    be filtered out by the caller."""
+    be filtered out by the caller. ``bounded`` says the caller knows no
+    group is hot (for instance, groups inside customers none of which is)."""
     group_cols = list(group_cols)
     narrow = df.select(*group_cols, F.col(value).cast("double").alias("_v"))
-    hot = hot_groups(narrow, group_cols, hot_threshold)
+    hot = None if bounded else hot_groups(narrow, group_cols, hot_threshold)
     if hot is None:
-        return _by_aggregate(narrow, group_cols, fractions)
-    ordinary = _by_aggregate(narrow.join(hot, group_cols, "left_anti"), group_cols, fractions)
+        return _by_window(narrow, group_cols, fractions)
+    ordinary = _by_window(narrow.join(hot, group_cols, "left_anti"), group_cols, fractions)
     large = _by_sequence(narrow.join(hot, group_cols, "left_semi"), group_cols, fractions)
     return ordinary.unionByName(large)

@@ -77,9 +77,11 @@ def summarise(
     *,
     by: Iterable[str] = ("customer_ID",),
     text_last: bool = False,
+    bounded: bool = False,
 ) -> DataFrame:
     """Statistics per ``by + column_name``; ``stats`` maps a statistic name to
-    the columns it applies to (None: all)."""
+    the columns it applies to (None: all). ``bounded`` says no ``by`` group
+    is too large for one task, so exact medians need no hot-group check."""
     by = list(by)
     v, o = F.col("value"), F.col(ORD) if ORD in long_df.columns else None
     aggs: list[Column] = []
@@ -101,7 +103,7 @@ def summarise(
         aggs.append(agg.alias(name))
     if text_last:
         aggs.append(last_non_null(F.col("text_value"), o).alias("last_text"))
-    out = long_df.groupBy(*by, "column_name").agg(*aggs)
+    out = long_df.groupBy(*by, "column_name").agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
     if "median" not in stats:
         return out
     # The exact median buffers a group's values when computed by an
@@ -110,7 +112,7 @@ def summarise(
     present = long_df.where(v.isNotNull())
     if median_cols is not None:
         present = present.where(F.col("column_name").isin(median_cols))
-    medians = exact_quantiles(present, [*by, "column_name"], "value", {"median": 0.5})
+    medians = exact_quantiles(present, [*by, "column_name"], "value", {"median": 0.5}, bounded=bounded)
     names = list(stats) + (["last_text"] if text_last else [])
     return out.join(medians, [*by, "column_name"], "left").select(*by, "column_name", *names)
 

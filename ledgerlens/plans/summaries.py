@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import divide
-from ledgerlens.operators.history import with_order, with_positions
+from ledgerlens.operators.history import hot_customers, with_order, with_positions
 from ledgerlens.operators.panel import ORD, to_long
-from ledgerlens.operators.summaries import from_wide, summarise, to_wide
+from ledgerlens.operators.summaries import summarise, to_wide
 from ledgerlens.plans.common import labels, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, in_list, long_all_cte, long_cte, statements_cte
 from ledgerlens.schema import CAT11, CAT12, DATE, KEY, LABEL, MEASURES, SEQ, family_of
@@ -34,18 +34,27 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def numeric_summary_long(panel: DataFrame, stats: list[str] = EIGHT_STATS) -> DataFrame:
+    """``(customer_ID, column_name, <stats>)`` for every numeric measure."""
+    hot = hot_customers(panel)
+    long = to_long(with_order(panel, hot=hot), [KEY, ORD], _numeric(panel))
+    return summarise(long, {s: None for s in stats}, bounded=hot is None)
+
+
 def numeric_summary_table(panel: DataFrame, stats: list[str] = EIGHT_STATS) -> DataFrame:
     """Wide feature table: ``<column>_<stat>`` for every numeric measure."""
-    nums = _numeric(panel)
-    long = to_long(with_order(panel), [KEY, ORD], nums)
-    return to_wide(summarise(long, {s: None for s in stats}), KEY, nums, stats)
+    return to_wide(numeric_summary_long(panel, stats), KEY, _numeric(panel), stats)
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight statistics of every numeric measure per customer."""
+    """Eight statistics of every numeric measure per customer. The long
+    statistics are written once; the wide feature table keyed by customer
+    is pivoted from them."""
     panel = train_panel(spark, data_dir)
-    table = _write_and_read(numeric_summary_table(panel), run_folder(spark, "numeric_summary") + "/features")
-    return from_wide(table, KEY, _numeric(panel), EIGHT_STATS)
+    root = run_folder(spark, "numeric_summary")
+    long = _write_and_read(numeric_summary_long(panel), root + "/statistics")
+    to_wide(long, KEY, _numeric(panel), EIGHT_STATS).write.mode("errorifexists").parquet(root + "/features")
+    return long
 
 
 NUMERIC_SUMMARY_SQL = f"""
@@ -87,10 +96,11 @@ def family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics chosen by column family: balances get last, nunique and
     count; payments get moments, median and count but no max; categoricals
     get last and nunique; the rest get everything but nunique."""
-    panel = with_order(train_panel(spark, data_dir))
+    panel = train_panel(spark, data_dir)
+    hot = hot_customers(panel)
     measures = [m for m in MEASURES if m in panel.columns]
-    long = to_long(panel, [KEY, ORD], measures)
-    out = summarise(long, _family_stats(measures), text_last=True)
+    long = to_long(with_order(panel, hot=hot), [KEY, ORD], measures)
+    out = summarise(long, _family_stats(measures), text_last=True, bounded=hot is None)
     return out.select(
         KEY, "column_name", "mean", "std", "min", "max", "var", "median", "last",
         F.col("last_text"), F.col("count").cast("long"), F.col("nunique").cast("long"),

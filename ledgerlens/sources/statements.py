@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,12 +55,16 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 def clean_statements(raw: DataFrame) -> DataFrame:
     """The clean panel: valid dates, one row per ``statement_id``, NaN as NULL.
 
-    The repeat removal shuffles on ``statement_id``, a uniform key, so a
-    customer with a huge history does not land on one task.
+    The repeat removal shuffles on ``statement_id``, a uniform key whose
+    groups are only the copies of one row, so a customer with a huge
+    history does not land on one task.
     """
     floats = set(_float_columns(raw))
     typed = valid_date_rows(raw)
-    once = typed.dropDuplicates([SEQ])
+    # Copies of a statement share its id; a window over the id keeps one.
+    # Unlike an aggregate with one buffer per column, it sorts whole rows.
+    copies = Window.partitionBy(SEQ).orderBy(SEQ)
+    once = typed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
     return once.select(
         *[nan_to_null(F.col(c)).alias(c) if c in floats else F.col(c) for c in raw.columns]
     )
