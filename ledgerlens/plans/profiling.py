@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import as_text, nan_to_null
-from ledgerlens.operators.history import with_order
+from ledgerlens.operators.history import hot_customers, with_order
 from ledgerlens.operators.panel import ORD, to_long
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.summaries import summarise, to_wide
@@ -253,38 +253,43 @@ SELECT column_name, left(column_name, 1), statements, nulls, "distinct", NULL, N
 CORRELATION_STATS = ["mean", "min", "max", "first", "last"]
 
 
-def _pair_sums(wide: DataFrame, names: list[str]) -> DataFrame:
-    """Per partition, masked Gram sums of every feature pair (numpy), so the
-    shuffle carries pairs times partitions rows, never customers."""
-    p = len(names)
-    lower = np.tril_indices(p, -1)
+def _pair_sums(wide: DataFrame, blocks: list[list[str]]) -> DataFrame:
+    """Per partition and block of features, masked Gram sums of every pair
+    of features in the block (numpy), in one pass over the customers; the
+    shuffle carries blocks times pairs times partitions rows, never
+    customers. Values are shifted by each feature's minimum first, which
+    keeps the one-pass sums numerically stable."""
+    names = [c for block in blocks for c in block]
     schema = T.StructType([
+        T.StructField("block", T.IntegerType()),
         T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
         T.StructField("n", T.DoubleType()), T.StructField("sa", T.DoubleType()),
         T.StructField("sb", T.DoubleType()), T.StructField("saa", T.DoubleType()),
         T.StructField("sbb", T.DoubleType()), T.StructField("sab", T.DoubleType()),
     ])
+    # One row of minima, one value per feature: a bounded collect.
     shift = wide.agg(*[F.min(f"`{c}`").alias(c) for c in names]).first()
-    offsets = np.array([0.0 if shift[c] is None else float(shift[c]) for c in names])
+    offsets = {c: 0.0 if shift[c] is None else float(shift[c]) for c in names}
 
     def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
+        acc: list = [None] * len(blocks)
         for pdf in batches:
-            x = pdf[names].to_numpy(dtype="float64", na_value=np.nan) - offsets
-            m = (~np.isnan(x)).astype("float64")
-            x = np.nan_to_num(x)
-            x2 = x * x
-            part = (m.T @ m, x.T @ m, x2.T @ m, x.T @ x)
-            acc = part if acc is None else tuple(a + b for a, b in zip(acc, part))
-        if acc is None:
-            return
-        mm, xm, x2m, xx = acc
-        i, j = lower  # i > j: a is feature i (later), b is feature j
-        yield pd.DataFrame({
-            "i": i.astype("int32"), "j": j.astype("int32"),
-            "n": mm[i, j], "sa": xm[i, j], "sb": xm[j, i],
-            "saa": x2m[i, j], "sbb": x2m[j, i], "sab": xx[i, j],
-        })
+            for b, block in enumerate(blocks):
+                x = pdf[block].to_numpy(dtype="float64", na_value=np.nan) - np.array([offsets[c] for c in block])
+                m = (~np.isnan(x)).astype("float64")
+                x = np.nan_to_num(x)
+                part = (m.T @ m, x.T @ m, (x * x).T @ m, x.T @ x)
+                acc[b] = part if acc[b] is None else tuple(u + v for u, v in zip(acc[b], part))
+        for b, sums in enumerate(acc):
+            if sums is None:
+                continue
+            mm, xm, x2m, xx = sums
+            i, j = np.tril_indices(len(blocks[b]), -1)  # i > j: a is feature i (later), b is feature j
+            yield pd.DataFrame({
+                "block": np.full(len(i), b, dtype="int32"), "i": i.astype("int32"), "j": j.astype("int32"),
+                "n": mm[i, j], "sa": xm[i, j], "sb": xm[j, i],
+                "saa": x2m[i, j], "sbb": x2m[j, i], "sab": xx[i, j],
+            })
 
     return wide.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in names]).mapInPandas(gram, schema)
 
@@ -292,37 +297,34 @@ def _pair_sums(wide: DataFrame, names: list[str]) -> DataFrame:
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of summary features with the same statistic, as
     a strict lower triangle (later column against earlier column)."""
-    panel = with_order(train_panel(spark, data_dir))
+    panel = train_panel(spark, data_dir)
+    hot = hot_customers(panel)
     nums = [m for m in MEASURES if m in panel.columns and m not in CAT12]
-    long = to_long(panel, [KEY, ORD], nums)
-    stats = summarise(long, {s: None for s in CORRELATION_STATS})
+    long = to_long(with_order(panel, hot=hot), [KEY, ORD], nums)
+    stats = summarise(long, {s: None for s in CORRELATION_STATS}, bounded=hot is None)
     wide = to_wide(stats, KEY, nums, CORRELATION_STATS)
     root = run_folder(spark, "feature_correlation")
     wide.write.parquet(root + "/features")
     wide = spark.read.parquet(root + "/features")
-    results = []
-    for s in CORRELATION_STATS:
-        names = [f"{c}_{s}" for c in nums]
-        sums = _pair_sums(wide, names).groupBy("i", "j").agg(
-            *[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]]
-        )
-        n = F.col("n")
-        cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-        va = F.col("saa") - F.col("sa") * F.col("sa") / n
-        vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-        tiny = 1e-12
-        ok = (n >= 2) & (va > tiny * F.col("saa")) & (vb > tiny * F.col("sbb"))
-        lookup = F.array(*[F.lit(x) for x in names])
-        results.append(sums.select(
-            F.lit(s).alias("statistic"),
-            F.element_at(lookup, F.col("i") + 1).alias("col_a"),
-            F.element_at(lookup, F.col("j") + 1).alias("col_b"),
-            F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb)))).alias("corr"),
-        ))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    blocks = [[f"{c}_{s}" for c in nums] for s in CORRELATION_STATS]
+    sums = _pair_sums(wide, blocks).groupBy("block", "i", "j").agg(
+        *[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]]
+    )
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    tiny = 1e-12
+    ok = (n >= 2) & (va > tiny * F.col("saa")) & (vb > tiny * F.col("sbb"))
+    stat_names = F.array(*[F.lit(s) for s in CORRELATION_STATS])
+    measure_names = F.array(*[F.lit(c) for c in nums])
+    stat = F.element_at(stat_names, F.col("block") + 1)
+    return sums.select(
+        stat.alias("statistic"),
+        F.concat_ws("_", F.element_at(measure_names, F.col("i") + 1), stat).alias("col_a"),
+        F.concat_ws("_", F.element_at(measure_names, F.col("j") + 1), stat).alias("col_b"),
+        F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb)))).alias("corr"),
+    )
 
 
 def head_sample(spark: SparkSession, data_dir: str, n: int = 26000) -> DataFrame:

@@ -150,3 +150,20 @@ def test_stream_ingest_survives_restart_without_doubles(spark, sf0001):
     expected = clean_statements(raw.where((F.col(SEQ) % 2 == 0) | (F.col(SEQ) % 3 != 0)))
     assert panel.count() == panel.select(SEQ).distinct().count()
     assert sorted(r[0] for r in panel.select(SEQ).collect()) == sorted(r[0] for r in expected.select(SEQ).collect())
+
+
+def test_feature_correlation_against_pandas(spark, sf001):
+    from ledgerlens.plans.profiling import CORRELATION_STATS, feature_correlation
+    from ledgerlens.plans.summaries import numeric_summary_table
+
+    got = feature_correlation(spark, sf001).toPandas()
+    wide = numeric_summary_table(clean_statements(raw_train(spark, sf001)), CORRELATION_STATS).toPandas()
+    assert len(got) == len(CORRELATION_STATS) * 163 * 162 // 2
+    sample = got.sample(n=300, random_state=0)
+    for r in sample.itertuples():
+        pair = wide[[r.col_a, r.col_b]].dropna().astype("float64")
+        a, b = pair[r.col_a], pair[r.col_b]
+        if len(pair) < 2 or a.nunique() < 2 or b.nunique() < 2:
+            assert pd.isna(r.corr), (r.col_a, r.col_b, r.corr)
+        else:
+            assert abs(r.corr - np.corrcoef(a, b)[0, 1]) < 1e-6, (r.col_a, r.col_b)
