@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+import pyarrow.ipc as ipc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = T.StructType([
@@ -60,22 +62,32 @@ def export_feather(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(manifest_path)
 
 
-def read_feather_files(spark, files_dir: str, names: list[str]) -> DataFrame:
-    """Read exported files back in parallel: one task per file."""
-    import pyarrow.ipc as ipc
-
-    paths = [f"{files_dir.rstrip('/')}/{n}" for n in names]
-    first = ipc.open_file(paths[0]).schema if paths else None
-    from pyspark.sql.pandas.types import from_arrow_schema
-
-    schema = from_arrow_schema(first)
-    tasks = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths) or 1)
+def read_feather(spark: SparkSession, files_dir: str, manifest: DataFrame, schema: T.StructType) -> DataFrame:
+    """Read Arrow IPC files in parallel, one file per task, with a declared
+    schema. ``manifest`` lists the files in a ``file_name`` column (as
+    ``export_feather`` returns it); the list stays a DataFrame, so no file
+    list passes through the driver."""
+    base = files_dir.rstrip("/")
+    target = pa.schema([(f.name, _arrow_type(f.dataType), True) for f in schema.fields])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for p in b.column(0).to_pylist():
-                reader = ipc.open_file(p)
-                for i in range(reader.num_record_batches):
-                    yield reader.get_batch(i)
+            for name in b.column(0).to_pylist():
+                path = f"{base}/{name}"
+                fs, local = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+                with fs.open_input_file(local) as handle:
+                    reader = ipc.open_file(handle)
+                    for i in range(reader.num_record_batches):
+                        batch = reader.get_batch(i)
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column(f.name).cast(f.type) for f in target], schema=target
+                        )
+
+    files = manifest.select("file_name").repartition(F.col("file_name"))
+    return files.mapInArrow(read, schema)
+
+
+def _arrow_type(dtype: T.DataType) -> pa.DataType:
+    from pyspark.sql.pandas.types import to_arrow_type
 
-    return tasks.mapInArrow(read, schema)
+    return to_arrow_type(dtype)

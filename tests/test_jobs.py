@@ -19,7 +19,7 @@ from ledgerlens.plans.dates import paymonth_gap_table
 from ledgerlens.plans.keys import AFTER_PAY_LEFT, AFTER_PAY_RIGHT
 from ledgerlens.plans.recipes import GAP, full_feature_table, ratio_lists, recipe_lists
 from ledgerlens.schema import DATE, KEY, MEASURES, SEQ
-from ledgerlens.sources.feather import export_feather
+from ledgerlens.sources.feather import export_feather, read_feather
 from ledgerlens.sources.statements import clean_statements, quarantine_rows
 from ledgerlens.sources.store import read_table, write_store
 
@@ -94,6 +94,8 @@ def test_feather_export_round_trip(spark):
         reader = ipc.open_file(f"{root}/export/data/{r['file_name']}")
         ids += reader.read_all().column("id").to_pylist()
     assert sorted(ids) == list(range(1000))
+    back = read_feather(spark, root + "/export/data", spark.read.parquet(root + "/export/manifest"), df.schema)
+    assert sorted((r["id"], r["half"]) for r in back.collect()) == [(i, i * 0.5) for i in range(1000)]
     assert not glob.glob(f"{root}/export/data/.*")
 
 
