@@ -23,13 +23,17 @@ MIN_HOT_ROWS = 100_000
 BROADCAST_HOT_KEYS = 10_000
 
 
-def hot_groups(df: DataFrame, group_cols: Sequence[str], threshold: int | None = None) -> DataFrame | None:
+def hot_groups(df: DataFrame, group_cols: Sequence[str], threshold: int | None = None,
+               counts: DataFrame | None = None) -> DataFrame | None:
     """Keys of the hot groups, or None when there are none.
 
     One pass finds the total and the largest group; a second pass counts
-    the hot keys only when the largest group is hot."""
+    the hot keys only when the largest group is hot. ``counts`` may give
+    the rows per group (``group_cols`` and ``_rows``) when the caller has
+    them already, for instance in a written table."""
     group_cols = list(group_cols)
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    if counts is None:
+        counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
     for c in group_cols:
         counts = counts.where(F.col(c).isNotNull())
     total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()

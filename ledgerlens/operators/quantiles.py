@@ -64,14 +64,15 @@ def _by_window(narrow: DataFrame, group_cols: list[str], fractions: Mapping[str,
 
 def exact_quantiles(
     df: DataFrame, group_cols: Sequence[str], value: str, fractions: Mapping[str, float],
-    *, hot_threshold: int | None = None, bounded: bool = False,
+    *, hot_threshold: int | None = None, bounded: bool = False, counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with a column per named fraction. NULL values must
     be filtered out by the caller. ``bounded`` says the caller knows no
-    group is hot (for instance, groups inside customers none of which is)."""
+    group is hot (for instance, groups inside customers none of which is);
+    ``counts`` gives the non-null values per group when already known."""
     group_cols = list(group_cols)
     narrow = df.select(*group_cols, F.col(value).cast("double").alias("_v"))
-    hot = None if bounded else hot_groups(narrow, group_cols, hot_threshold)
+    hot = None if bounded else hot_groups(narrow, group_cols, hot_threshold, counts)
     if hot is None:
         return _by_window(narrow, group_cols, fractions)
     ordinary = _by_window(narrow.join(hot, group_cols, "left_anti"), group_cols, fractions)

@@ -173,9 +173,16 @@ def monthly_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     long = _monthly_long(spark, data_dir)
     keys = [LABEL, "month", "column_name"]
     basic = long.groupBy(*keys).agg(
-        F.avg("value").alias("mean"), F.max("value").alias("max"), F.min("value").alias("min")
+        F.avg("value").alias("mean"), F.max("value").alias("max"), F.min("value").alias("min"),
+        F.count("value").alias("_rows"),
     )
-    med = exact_quantiles(long.where(F.col("value").isNotNull()), keys, "value", {"median": 0.5})
+    # The small per-group table is written once; its counts tell which
+    # groups are too large for one task without another pass.
+    path = run_folder(spark, "monthly_class_profile") + "/moments"
+    basic.write.parquet(path)
+    basic = spark.read.parquet(path)
+    med = exact_quantiles(long.where(F.col("value").isNotNull()), keys, "value", {"median": 0.5},
+                          counts=basic.select(*keys, "_rows"))
     return basic.join(med, keys, "left").select(
         F.col(LABEL).cast("int").alias(LABEL), "month", "column_name", "mean", "median",
         F.col("max").cast("float").alias("max"), F.col("min").cast("float").alias("min"),
@@ -214,6 +221,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     token = F.coalesce(F.col("text_value"), F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value")).cast("string"))
     present = F.col("value").isNotNull() | F.col("text_value").isNotNull()
     basic = long.groupBy("column_name").agg(
+        F.count("value").alias("_rows"),
         F.count(F.lit(1)).alias("statements"),
         F.count_if(~present).alias("nulls"),
         F.count_distinct(token).alias("distinct"),
@@ -222,8 +230,11 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    path = run_folder(spark, "table_profile") + "/moments"
+    basic.write.parquet(path)
+    basic = spark.read.parquet(path)
     q = exact_quantiles(long.where(F.col("value").isNotNull()), ["column_name"], "value",
-                        {"q1": 0.25, "median": 0.5, "q3": 0.75})
+                        {"q1": 0.25, "median": 0.5, "q3": 0.75}, counts=basic.select("column_name", "_rows"))
     out = basic.join(q, "column_name", "left")
     return out.select(
         "column_name", F.substring("column_name", 1, 1).alias("family"), "statements", "nulls", "distinct",
