@@ -18,7 +18,7 @@ from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.summaries import summarise, to_wide
 from ledgerlens.plans.common import labels, raw_test, raw_train, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, long_cte, statements_cte
-from ledgerlens.plans.summaries import EIGHT_STATS, numeric_summary_table
+from ledgerlens.plans.summaries import EIGHT_STATS, NUMERIC_SUMMARY_SQL, numeric_summary_table
 from ledgerlens.schema import CAT12, DATE, KEY, LABEL, MEASURES, SEQ, TEXT_CODES, family_of
 from ledgerlens.workspace import run_folder
 
@@ -114,6 +114,16 @@ def drop_sparse_features(spark: SparkSession, data_dir: str, limit: float = 0.4)
     return decisions
 
 
+DROP_SPARSE_FEATURES_SQL = f"""
+WITH ns AS ({NUMERIC_SUMMARY_SQL}),
+r AS (SELECT column_name || '_' || stat AS column_name, avg(CAST(v IS NULL AS DOUBLE)) AS null_ratio
+      FROM (SELECT column_name, mean, std, min, max, median, skew, last, first FROM ns)
+      UNPIVOT INCLUDE NULLS (v FOR stat IN (mean, std, min, max, median, skew, last, first))
+      GROUP BY 1)
+SELECT column_name, null_ratio, null_ratio > 0.4 AS dropped FROM r
+"""
+
+
 def _category_long(panel: DataFrame) -> DataFrame:
     cats = [c for c in CAT12 if c in panel.columns]
     entries = [
