@@ -24,7 +24,12 @@ from ledgerlens.operators.sequence import sequence
 
 
 def _by_sequence(narrow: DataFrame, group_cols: list[str], fractions: Mapping[str, float]) -> DataFrame:
-    numbered = sequence(narrow, group_cols, [("_v", True)])
+    # Equal values are ordered by a random tie-breaker, so that a value
+    # repeated across a large share of a group still spreads over many
+    # range partitions; the order among equal values does not change any
+    # quantile.
+    tied = narrow.withColumn("_tie", F.rand(17))
+    numbered = sequence(tied, group_cols, [("_v", True), ("_tie", True)])
     rn, n = F.col("seq_rn"), F.col("seq_n")
     aggs = []
     for name, f in fractions.items():

@@ -32,6 +32,9 @@ from pyspark.sql import types as T
 from ledgerlens.workspace import cut_lineage
 
 _PID = "_seq_pid"
+# Rows of the narrow input per range partition; a partition is one pandas
+# frame in a task.
+ROWS_PER_PARTITION = 5_000_000
 _GROUP_SENTINEL = "\u0000null"
 
 
@@ -80,6 +83,15 @@ def _read_partition(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
     return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0].reset_index(drop=True)
 
 
+def partitions_for(df: DataFrame) -> int:
+    """Range partitions for ``df``: at least the shuffle partitions, and
+    enough that none holds more than ``ROWS_PER_PARTITION`` rows, since each
+    task reads its whole partition into one pandas frame."""
+    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    return max(default, -(-rows // ROWS_PER_PARTITION))
+
+
 def sequence(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -91,11 +103,13 @@ def sequence(
 ) -> DataFrame:
     """Number rows within groups in ``order`` (pairs of column and ascending).
 
-    The order must be total within a group (end it with a unique column).
+    The order must be total within a group (end it with a unique column):
+    the range partitioner cannot split rows with equal sort keys, so a
+    total order is also what keeps every partition within its row budget.
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or partitions_for(df)
     exprs = _sort_exprs(group_cols, order)
     ranged = df.repartitionByRange(parts, *exprs).sortWithinPartitions(*exprs)
     ranged = cut_lineage(ranged.withColumn(_PID, F.spark_partition_id()))
