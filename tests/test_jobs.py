@@ -169,3 +169,39 @@ def test_feature_correlation_against_pandas(spark, sf001):
             assert pd.isna(r.corr), (r.col_a, r.col_b, r.corr)
         else:
             assert abs(r.corr - np.corrcoef(a, b)[0, 1]) < 1e-6, (r.col_a, r.col_b)
+
+
+def test_latest_statement_upsert_ignores_late_older_rows(spark):
+    from ledgerlens.schema import statements_schema
+    from ledgerlens.streaming.statements import (feature_refresh_stream, latest_statement_stream, read_features,
+                                                 read_latest)
+
+    schema = statements_schema()
+    names = [f.name for f in schema.fields]
+
+    def rows(items):
+        out = []
+        for key, date, sid, p2 in items:
+            values = {n: None for n in names}
+            values.update({KEY: key, DATE: date, SEQ: sid, "P_2": p2})
+            out.append(tuple(values[n] for n in names))
+        return spark.createDataFrame(out, schema)
+
+    root = tempfile.mkdtemp(prefix="upsert-test-")
+    arrive = root + "/arrive"
+    # First delivery: a newer statement; second: a late older one, a restated
+    # statement on the same date with a larger id, and a malformed date.
+    deliveries = [
+        [("a", "2017-05-01", 10, 1.0), ("b", "2017-04-01", 20, 2.0)],
+        [("a", "2017-03-01", 11, 9.0), ("b", "2017-04-01", 21, None), ("b", "2017-13-01", 22, 5.0)],
+    ]
+    for i, items in enumerate(deliveries):
+        rows(items).coalesce(1).write.parquet(f"{arrive}/d{i}")
+        latest_statement_stream(spark, arrive + "/*", root + "/latest", root + "/ck_latest")
+        feature_refresh_stream(spark, arrive + "/*", root + "/features", root + "/ck_features")
+    latest = {r[KEY]: (str(r[DATE]), r[SEQ], r["P_2"]) for r in read_latest(spark, root + "/latest").collect()}
+    assert latest == {"a": ("2017-05-01", 10, 1.0), "b": ("2017-04-01", 21, None)}
+    feats = {r[KEY]: r for r in read_features(spark, root + "/features").collect()}
+    assert feats["a"]["S_2_count"] == 2 and str(feats["a"]["S_2_first"]) == "2017-03-01"
+    assert feats["a"]["P_2_last"] == 1.0 and feats["a"]["P_2_mean"] == 5.0
+    assert feats["b"]["S_2_count"] == 2 and feats["b"]["P_2_last"] == 2.0
