@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import first_non_null, last_non_null, sample_skew
@@ -71,6 +71,24 @@ def _value_token() -> Column:
     return F.coalesce(F.col("text_value"), normalised.cast("string"))
 
 
+def with_value_ranks(long_df: DataFrame, groups: list[str], fraction: float = 0.5) -> tuple[DataFrame, Column]:
+    """Number each group's non-null values in value order (a window on the
+    groups, so on data already partitioned by a prefix of them no shuffle
+    is added) and return the aggregate that reads the exact interpolated
+    quantile at ``fraction`` from the numbered rows. For groups that fit
+    one task."""
+    v = F.col("value")
+    ordered = Window.partitionBy(*groups).orderBy(v.asc_nulls_last())
+    numbered = long_df.withColumns({
+        "_vrn": F.row_number().over(ordered),
+        "_vn": F.count(v).over(Window.partitionBy(*groups)),
+    })
+    pos = (F.col("_vn") - 1).cast("double") * F.lit(float(fraction))
+    lo = F.max(F.when(F.col("_vrn") == F.floor(pos) + 1, v))
+    hi = F.max(F.when(F.col("_vrn") == F.ceil(pos) + 1, v))
+    return numbered, lo + (hi - lo) * F.max(pos - F.floor(pos))
+
+
 def summarise(
     long_df: DataFrame,
     stats: Mapping[str, Iterable[str] | None],
@@ -103,6 +121,18 @@ def summarise(
         aggs.append(agg.alias(name))
     if text_last:
         aggs.append(last_non_null(F.col("text_value"), o).alias("last_text"))
+    if "median" in stats and bounded:
+        # Every group fits one task: number the values of each group in
+        # value order with a window on the same partitioning as the
+        # aggregate (no further shuffle) and read the middle pair in the
+        # same aggregation.
+        groups = [*by, "column_name"]
+        numbered, median = with_value_ranks(long_df, groups)
+        if median_cols is not None:
+            median = F.when(F.col("column_name").isin(median_cols), median)
+        out = numbered.groupBy(*groups).agg(*aggs, median.alias("median"))
+        names = list(stats) + (["last_text"] if text_last else [])
+        return out.select(*groups, *names)
     out = long_df.groupBy(*by, "column_name").agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
     if "median" not in stats:
         return out
