@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.words import SPACES, joined, lower_ascii, split_words, text_buffer, word_table
+from ledgerlens.llm.words import SPACES, joined, lower_ascii, pieces, split_words, text_buffer, word_table
 from ledgerlens.workspace import cut_lineage
 
 #: Most fingerprints of one side compared in a task at once.
@@ -72,7 +72,7 @@ def with_fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str)
     """``(id, fingerprint)`` per row, the fingerprint as a signed 64-bit number."""
 
     def compute(batches):
-        for batch in batches:
+        for batch in pieces(batches, lambda b: b.column(1)):
             prints = text_fingerprints(batch.column(1), shingle).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["id", "fingerprint"])
 

@@ -8,14 +8,18 @@ one Python object per word.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
+_WORDS_AT_ONCE = 1 << 15
+_PIECE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -43,6 +47,18 @@ def text_buffer(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     return np.concatenate(parts), np.cumsum(np.concatenate(lengths))
 
 
+def pieces(batches: Iterator[pa.RecordBatch], texts: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in slices of a few megabytes of text, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts(batch)), 0).to_numpy(zero_copy_only=False))
+        begin = 0
+        while begin < batch.num_rows:
+            before = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + _PIECE_BYTES, "right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """A-Z lower-cased, every other byte as it is."""
     table = np.arange(256, dtype=np.uint8)
@@ -89,13 +105,15 @@ def split_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> W
         none = np.empty(0, np.int64)
         return Words(none, none, none, np.empty(0, np.uint64))
     text = np.searchsorted(offsets, start, "right") - 1
-    length = end - start
-    word_bytes = np.flatnonzero(inside[:-1])
-    begins = np.cumsum(length) - length
-    place = np.arange(len(word_bytes)) - np.repeat(begins, length)
-    size = 1 << int(max(6, int(length.max()) - 1)).bit_length()
-    terms = byte_values()[data[word_bytes]] * _powers(size)[place]
-    return Words(start, end, text, mix(np.add.reduceat(terms, begins)))
+    hashes = np.empty(len(start), np.uint64)
+    for a in range(0, len(start), _WORDS_AT_ONCE):
+        first, length = start[a : a + _WORDS_AT_ONCE], (end[a : a + _WORDS_AT_ONCE] - start[a : a + _WORDS_AT_ONCE])
+        begins = np.cumsum(length) - length
+        place = np.arange(length.sum()) - np.repeat(begins, length)
+        size = 1 << max(6, int(length.max()) - 1).bit_length()
+        terms = byte_values()[data[place + np.repeat(first, length)]] * _powers(size)[place]
+        hashes[a : a + _WORDS_AT_ONCE] = np.add.reduceat(terms, begins)
+    return Words(start, end, text, mix(hashes))
 
 
 def word_table(separators: bytes) -> np.ndarray:
