@@ -47,14 +47,14 @@ def text_buffer(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     return np.concatenate(parts), np.cumsum(np.concatenate(lengths))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], texts: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in slices of a few megabytes of text, or one row."""
+def pieces(batches: Iterator[pa.RecordBatch], texts: Callable[[pa.RecordBatch], pa.Array], size: int = _PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in slices of up to ``size`` bytes of text, or one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(texts(batch)), 0).to_numpy(zero_copy_only=False))
         begin = 0
         while begin < batch.num_rows:
             before = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, before + _PIECE_BYTES, "right")))
+            end = max(begin + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
 
