@@ -191,6 +191,16 @@ def near_duplicate_groups(
     )
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without those that have a near duplicate with a smaller id; columns as they are.
+
+    Rows that share an id are one document and stay or go together. Rows
+    without an id always stay.
+    """
+    groups = near_duplicate_groups(docs, shingle, radius, id_col=id_col, text_col=text_col)
+    return docs.join(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), id_col, "left_anti")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: three-word shingles, at most two differing bits."""
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle=3, radius=2)
