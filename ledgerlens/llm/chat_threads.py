@@ -83,24 +83,22 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: s
         .groupBy("id").agg(F.min(F.struct("rank", "holders", "first")).alias("best"))
         .select("id", F.col("best.first.id").alias("parent_id"))
     )
-    # each round doubles the distance that a message looks back
+    # each round doubles the distance that a message looks back; those at their first message are done
     links = cut_lineage(
         packed.select("id").where("id is not null").distinct().join(answers, "id", "left")
         .select("id", "parent_id", F.coalesce("parent_id", "id").alias("root"), F.col("parent_id").isNotNull().cast("long").alias("turn"))
     )
-    while True:
-        above = links.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more")).where("more > 0")
-        links = cut_lineage(
-            links.join(above, "root", "left").select(
-                "id", "parent_id", F.coalesce("next", "root").alias("root"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
-                F.col("next").isNotNull().alias("moved"),
-            )
+    done, searching = links.where("turn = 0"), links.where("turn > 0").select("id", "parent_id", "root", "turn")
+    while not searching.isEmpty():
+        above = done.where("turn > 0").unionAll(searching).select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more"))
+        looked = cut_lineage(searching.join(above, "root", "left"))
+        done = done.unionAll(looked.where("next is null").select("id", "parent_id", "root", "turn"))
+        searching = looked.where("next is not null").select(
+            "id", "parent_id", F.col("next").alias("root"), (F.col("turn") + F.col("more")).alias("turn")
         )
-        if links.where("moved").isEmpty():
-            break
     found = F.struct("parent_id", F.coalesce("root", "id").alias("conversation_id"), F.coalesce("turn", F.lit(0)).alias("turn"))
     return (
-        packed.select("doc", "id", F.trim(own).alias("own")).join(links.drop("moved"), "id", "left")
+        packed.select("doc", "id", F.trim(own).alias("own")).join(done, "id", "left")
         .select("doc.*", F.struct("own", found.alias("found")).alias("__chat"))
         .withColumns(
             {text_col: F.btrim("__chat.own", F.lit(" \n")), **{c: F.col(f"__chat.found.{c}") for c in ("parent_id", "conversation_id", "turn")}}
