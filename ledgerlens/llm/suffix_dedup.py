@@ -5,21 +5,29 @@ window short enough to fit into any match wherever it starts. A suffix with no
 repeated cover window nearby cannot begin a long match and never enters the
 sort. The others go to the bucket that owns their head, the first ``length``
 bytes, and each bucket is sorted alone: equal neighbours begin a repeated
-string. Memory is bounded by one bucket or one block of texts.
+string. Of texts that are equal as a whole only one takes part, the rest are
+repeated from end to end. Memory is bounded by one bucket or one block of texts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.anchors import is_anchor, period_for
 from ledgerlens.llm.blocks import MESSAGE, answer_repeated, ask_repeated, cut, first_two, in_blocks, member, messages, told
 from ledgerlens.llm.words import byte_values, covered, mix, text_buffer, windows
+from ledgerlens.workspace import cut_lineage
 
 CHUNK = 1 << 17
+#: Bytes of a head's digest sent to its bucket, which the bucket's own number extends.
+KEY_BYTES = 7
+#: Bucket numbers of messages that only concern a block: texts held twice, there for the first
+#: time or not, and, from OWN down by block, its own suffixes.
+FIRST, COPY, OWN = -1, -2, -3
 
 
 def _cover_ranks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +62,38 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2)
 
 
+def _by_bucket(heads: np.ndarray, buckets: int) -> tuple[list[int], list[np.ndarray]]:
+    """Each head up to twice, sorted, for the bucket that owns it."""
+    heads = first_two(np.sort(heads))
+    bucket = (mix(heads ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    names, cuts = cut(bucket[order])
+    return names.tolist(), [heads[order[a:b]] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _copies(blocks: DataFrame, length: int) -> DataFrame:
+    """Tell each block which of its texts the corpus holds twice, and whether that block has it first."""
+    held = blocks.where(F.octet_length("text") >= length).groupBy("body", "block").count()
+    twice = held.groupBy("body").agg(F.sum("count").alias("texts"), F.min("block").alias("first")).where("texts > 1")
+    kind = F.when(F.col("block") == F.col("first"), FIRST).otherwise(COPY).cast("long")
+    return cut_lineage(
+        held.join(cut_lineage(twice), "body").select(
+            kind.alias("bucket"), "block", F.col("body").cast("binary").alias("keys"), F.lit(b"").alias("extra")
+        )
+    )
+
+
+def _split(table: pa.Table, replies: pa.Table) -> tuple[pa.Table, pa.Table, pa.Table]:
+    """A block's texts without those that another block has first, the latter, and the replies of buckets.
+
+    Shuffles deliver rows in any order, so texts are sorted before they are counted through.
+    """
+    table = table.sort_by([("id", "ascending"), ("body", "ascending")])
+    elsewhere = replies.filter(pc.equal(replies["bucket"], COPY))["keys"].cast(pa.string()).combine_chunks()
+    copy = pc.is_in(table["body"], value_set=elsewhere)
+    return table.filter(pc.invert(copy)), table.filter(copy), replies.filter(pc.invert(pc.is_in(replies["bucket"], value_set=pa.array([FIRST, COPY], pa.int64()))))
+
+
 def remove_repeated_strings(
     docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -70,14 +110,17 @@ def remove_repeated_strings(
     remove each other. Other columns are ignored.
     """
     blocks, buckets = in_blocks(docs, id_col, text_col)
+    blocks = blocks.withColumn("body", F.md5(F.col("text").cast("binary")))
     period = max(period_for(length), 1)
 
-    def ask_cover(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return ask_repeated(key[0].as_py(), _cover_ranks(*text_buffer(table["text"]), length)[1], buckets)
+    def ask_cover(key: tuple[pa.Scalar, ...], table: pa.Table, copies: pa.Table) -> pa.Table:
+        single, _, _ = _split(table, copies)
+        return ask_repeated(key[0].as_py(), _cover_ranks(*text_buffer(single["text"]), length)[1], buckets)
 
-    def ask_heads(key: tuple[pa.Scalar, ...], table: pa.Table, ranks: pa.Table) -> pa.Table:
+    def ask_heads(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
         block = key[0].as_py()
-        data, offsets = text_buffer(table["text"])
+        single, _, ranks = _split(table, replies)
+        data, offsets = text_buffer(single["text"])
         at, names = _cover_ranks(data, offsets, length)
         suffix = np.zeros(len(data), bool)
         suffix[at[told(names, ranks, buckets)]] = True
@@ -85,31 +128,43 @@ def remove_repeated_strings(
         for end in offsets[1:]:  # heads end with their text
             suffix[max(end - length + 1, 0) : end] = False
         runs = _runs(suffix)
-        heads = first_two(np.sort(_heads(data, runs, length)))
-        bucket = (mix(heads.copy()) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        names, cuts = cut(bucket[order])
-        keys = [heads[order[a:b]] for a, b in zip(cuts[:-1], cuts[1:])]
-        return messages([*names, -1 - block], [block] * (len(names) + 1), [*keys, runs.astype(np.int64)])
-
-    sort_bucket = answer_repeated(np.uint64)
-
-    def answer_heads(table: pa.Table) -> pa.Table:
-        return table if table["bucket"][0].as_py() < 0 else sort_bucket(table)
+        names, keys = _by_bucket(_heads(data, runs, length), buckets)
+        packed = [k.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].ravel() for k in keys]
+        return messages([*names, OWN - block], [block] * (len(names) + 1), [*packed, runs.astype(np.int64)])
+
+    def sort_bucket(table: pa.Table) -> pa.Table:
+        """Sort the heads of one bucket and tell each block, bit by bit, which of its heads are repeated."""
+        if table["bucket"][0].as_py() <= OWN:
+            return table
+        parts = [np.frombuffer(k, np.uint8).reshape(-1, KEY_BYTES) for k in table["keys"].to_pylist()]
+        keys = np.zeros((sum(map(len, parts)), 8), np.uint8)
+        keys[:, :KEY_BYTES] = np.concatenate(parts)
+        keys = keys.view(np.uint64).ravel()
+        order = np.argsort(keys)
+        same = keys[order[1:]] == keys[order[:-1]]
+        repeated = np.zeros(len(keys), bool)
+        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+        bits = [np.packbits(f) for f in np.split(repeated, np.cumsum([len(p) for p in parts])[:-1])]
+        return messages(table["bucket"].to_pylist(), table["block"].to_pylist(), bits)
 
     def remove(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
-        data, offsets = text_buffer(table["text"])
-        runs, repeated = np.empty((0, 2), np.int64), [np.empty(0, np.uint64)]
-        for bucket, keys in zip(replies["bucket"].to_pylist(), replies["keys"].to_pylist()):
-            if bucket < 0:
-                runs = np.frombuffer(keys, np.int64).reshape(-1, 2)
-            else:
-                repeated.append(np.frombuffer(keys, np.uint64))
+        first = replies.filter(pc.equal(replies["bucket"], FIRST))["keys"].cast(pa.string())
+        single, copies, replies = _split(table, replies)
+        data, offsets = text_buffer(single["text"])
+        told_bits = dict(zip(replies["bucket"].to_pylist(), replies["keys"].to_pylist()))
+        runs = np.frombuffer(told_bits.pop(OWN - key[0].as_py(), b""), np.int64).reshape(-1, 2)
+        heads = _heads(data, runs, length)
+        repeated = [np.empty(0, np.uint64)]
+        for bucket, keys in zip(*_by_bucket(heads, buckets)):
+            bits = np.unpackbits(np.frombuffer(told_bits[bucket], np.uint8), count=len(keys))
+            repeated.append(keys[bits.astype(bool)])
         begins = np.zeros(len(data), bool)
         begins[np.concatenate([np.empty(0, np.int64), *(np.arange(a, b) for a, b in runs)])] = member(
-            _heads(data, runs, length), np.sort(np.concatenate(repeated))
+            heads, np.sort(np.concatenate(repeated))
         )
         gone = covered(begins, length)
+        for text in np.flatnonzero(pc.is_in(single["body"], value_set=first.combine_chunks()).to_numpy()).tolist():
+            gone[offsets[text] : offsets[text + 1]] = True
         spans = np.zeros(len(data) + 1, np.int64)
         first = gone.copy()
         first[1:] &= ~gone[:-1]
@@ -118,28 +173,33 @@ def remove_repeated_strings(
         spans[1:] = np.cumsum(first)
         removed = np.concatenate(([0], np.cumsum(gone)))
         kept = offsets - removed[offsets]
-        return pa.table(
+        found = pa.table(
             {
-                "id": table["id"],
+                "id": single["id"],
                 "n_bytes": np.diff(offsets),
                 "n_removed": np.diff(removed[offsets]),
                 "n_spans": np.diff(spans[offsets]),
                 "kept": pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), table.num_rows, [None, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(data[~gone])]
+                    pa.large_binary(), single.num_rows, [None, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(data[~gone])]
                 ).cast(pa.binary()),
             }
         )
+        size = pc.binary_length(copies["text"]).cast(pa.int64())
+        whole = [copies["id"], size, size, pa.array(np.ones(len(copies), np.int64)), pa.array([b""] * len(copies), pa.binary())]
+        return pa.concat_tables([found, pa.table(whole, names=found.column_names)])
 
     texts = blocks.groupBy("block")
-    ranks = texts.applyInArrow(ask_cover, MESSAGE).groupBy("bucket").applyInArrow(answer_repeated(np.uint32), MESSAGE)
+    copies = _copies(blocks, length)
+    ranks = (
+        texts.cogroup(copies.groupBy("block")).applyInArrow(ask_cover, MESSAGE)
+        .groupBy("bucket").applyInArrow(answer_repeated(np.uint32), MESSAGE)
+    )
     heads = (
-        texts.cogroup(ranks.groupBy("block"))
-        .applyInArrow(ask_heads, MESSAGE)
-        .groupBy("bucket")
-        .applyInArrow(answer_heads, MESSAGE)
+        texts.cogroup(ranks.unionAll(copies).groupBy("block")).applyInArrow(ask_heads, MESSAGE)
+        .groupBy("bucket").applyInArrow(sort_bucket, MESSAGE)
     )
     return (
-        texts.cogroup(heads.groupBy("block"))
+        texts.cogroup(heads.unionAll(copies).groupBy("block"))
         .applyInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("id", id_col)
     )
