@@ -108,12 +108,13 @@ def _token_labels(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     np.minimum.at(smallest, words.text, pairs)
     contexts = np.roll(words.hash, 1), np.roll(words.hash, -1), smallest[words.text]
     for feature in tokens.features.T:
-        frequent = np.flatnonzero((np.bincount(feature[bad], minlength=WEIGHTS) >= least)[feature])
+        used, feature = np.unique(feature, return_inverse=True)
+        frequent = np.flatnonzero((np.bincount(feature[bad], minlength=len(used)) >= least)[feature])
         counts = []
         for context in contexts:
             _, one_each = np.unique(mix(context[frequent] + feature[frequent].astype(np.uint64)), return_index=True)
             one_each = frequent[one_each]
-            counts.append([np.bincount(feature[one_each[bad[one_each] == side]], minlength=WEIGHTS) for side in (False, True)])
+            counts.append([np.bincount(feature[one_each[bad[one_each] == side]], minlength=len(used)) for side in (False, True)])
         clean, toxic_too = np.min(counts, axis=0)
         marked |= bad & ((toxic_too >= least) & (toxic_too > 10 * clean))[feature]
     return marked
