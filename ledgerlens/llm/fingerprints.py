@@ -167,7 +167,7 @@ def with_successors(docs: DataFrame, rows_at_once: int = 20_000) -> tuple[DataFr
     before = spark.createDataFrame(heads, "id long, before int")
     targets = F.array(F.struct("range", F.lit(False).alias("ahead")), F.struct(F.col("before").alias("range"), F.lit(True).alias("ahead")))
     return (
-        ranged.join(before, "id", "left")
+        ranged.join(F.broadcast(before), "id", "left")  # one row per range
         .select("id", "text", F.explode(F.filter(targets, lambda t: t["range"].isNotNull())).alias("to"))
         .select("to.range", "to.ahead", "id", "text"),
         ranges,
