@@ -67,7 +67,7 @@ class LineRuns:
 
     def all_keys(self) -> DataFrame:
         """Every key with the first document that had it."""
-        return self.spark.read.parquet(*(f"{self.folder}/{name}" for name in self.names()))
+        return self.spark.read.schema("key long, check long, first long").parquet(*(f"{self.folder}/{name}" for name in self.names()))
 
 
 def drop_repeated_lines(
