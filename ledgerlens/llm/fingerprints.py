@@ -159,7 +159,7 @@ def with_successors(docs: DataFrame, rows_at_once: int = 20_000) -> tuple[DataFr
     count = docs.count()
     ranges = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), count // rows_at_once)
     cuts = docs.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
-    splits = [-float("inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    splits = [-float("inf"), *(sorted({float(c) for c in cuts}) or [0.0]), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="as_double", outputCol="range")
     ranged = cut.transform(docs.withColumn("as_double", F.col("id").cast("double"))).withColumn("range", F.col("range").cast("int"))
     firsts = sorted(tuple(r) for r in ranged.groupBy("range").agg(F.min("id")).collect())
