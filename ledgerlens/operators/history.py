@@ -14,6 +14,8 @@ narrow projection and joined back on the unique ``statement_id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from ledgerlens.operators.panel import ORD
 from ledgerlens.operators.sequence import sequence
 from ledgerlens.operators.summaries import FROM_END
 from ledgerlens.schema import DATE, KEY, SEQ
+from ledgerlens.workspace import cut_lineage
 
 
 def _windowed(panel: DataFrame, lag_date: bool) -> DataFrame:
@@ -46,29 +49,36 @@ def _sequenced(panel: DataFrame, lag_date: bool) -> DataFrame:
     return out.withColumn(FROM_END, F.col("_n") - F.col(ORD) + 1)
 
 
-_DETECT = object()
-
-
 def hot_customers(panel: DataFrame, hot_threshold: int | None = None) -> DataFrame | None:
     """Keys of customers too large for one task, or None when there are none."""
     return hot_groups(panel.select(KEY), [KEY], hot_threshold)
 
 
-def with_order(panel: DataFrame, *, lag_date: bool = False, hot_threshold: int | None = None,
-               hot=_DETECT) -> DataFrame:
-    """The panel with each statement's position in its customer's history.
-
-    ``hot`` takes the result of ``hot_customers`` when the caller already
-    has it (it then also knows that no finer group is hot when it is None)."""
+def with_order(panel: DataFrame, *, lag_date: bool = False, hot_threshold: int | None = None) -> DataFrame:
+    """The panel with each statement's position in its customer's history."""
     if ORD in panel.columns:
         return panel
-    if hot is _DETECT:
-        hot = hot_customers(panel, hot_threshold)
+    return per_customer(panel, lambda ordered, bounded: ordered, lag_date=lag_date, hot_threshold=hot_threshold)
+
+
+def split_customers(panel: DataFrame, hot_threshold: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """``(statements of ordinary customers, those of customers too large for
+    one task or None)``. With large customers the panel is stored first, so
+    that both parts read it instead of cleaning the raw statements twice."""
+    hot = hot_customers(panel, hot_threshold)
     if hot is None:
-        return _windowed(panel, lag_date)
-    windowed = _windowed(panel.join(hot, KEY, "left_anti"), lag_date)
-    sequenced = _sequenced(panel.join(hot, KEY, "left_semi"), lag_date)
-    return windowed.unionByName(sequenced.select(*windowed.columns))
+        return panel, None
+    panel = cut_lineage(panel)
+    return panel.join(hot, KEY, "left_anti"), panel.join(hot, KEY, "left_semi")
+
 
+def per_customer(panel: DataFrame, compute: Callable[[DataFrame, bool], DataFrame], *, lag_date: bool = False,
+                 hot_threshold: int | None = None) -> DataFrame:
+    """``compute(ordered statements, bounded)`` for all customers.
 
-with_positions = with_order
+    Ordinary customers are ordered by a window and computed with ``bounded``
+    true: everything about one of them fits a task, on one exchange. Only
+    large customers take the way that spreads them over many tasks."""
+    ordinary, large = split_customers(panel, hot_threshold)
+    out = compute(_windowed(ordinary, lag_date), True)
+    return out if large is None else out.unionByName(compute(_sequenced(large, lag_date), False))

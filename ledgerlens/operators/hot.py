@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.workspace import cut_lineage
+
 MIN_HOT_ROWS = 100_000
 BROADCAST_HOT_KEYS = 10_000
 
@@ -42,16 +44,6 @@ def hot_groups(df: DataFrame, group_cols: Sequence[str], threshold: int | None =
         threshold = max(MIN_HOT_ROWS, (total or 0) // max(parts, 1))
     if largest is None or largest <= threshold:
         return None
-    hot = counts.where(F.col("_rows") > threshold)
-    n_hot = hot.count()
-    keys = hot.select(*group_cols)
-    return F.broadcast(keys) if n_hot <= BROADCAST_HOT_KEYS else keys
-
-
-def split_hot(df: DataFrame, group_cols: Sequence[str], threshold: int | None = None):
-    """``(ordinary rows, hot rows or None)``."""
-    hot = hot_groups(df, group_cols, threshold)
-    if hot is None:
-        return df, None
-    group_cols = list(group_cols)
-    return df.join(hot, group_cols, "left_anti"), df.join(hot, group_cols, "left_semi")
+    # Stored, so that its users don't count the groups again.
+    keys = cut_lineage(counts.where(F.col("_rows") > threshold).select(*group_cols))
+    return F.broadcast(keys) if keys.count() <= BROADCAST_HOT_KEYS else keys

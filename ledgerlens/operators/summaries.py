@@ -58,6 +58,10 @@ FROM_END = "_from_end"
 _COUNTING = {"count", "nunique"}
 
 
+def stat_name(stat: str | StatFn) -> str:
+    return stat.__name__ if callable(stat) else stat
+
+
 def _masked(c: Column, columns: Iterable[str] | None) -> Column:
     if columns is None:
         return c
@@ -91,14 +95,16 @@ def with_value_ranks(long_df: DataFrame, groups: list[str], fraction: float = 0.
 
 def summarise(
     long_df: DataFrame,
-    stats: Mapping[str, Iterable[str] | None],
+    stats: Mapping[str | StatFn, Iterable[str] | None],
     *,
     by: Iterable[str] = ("customer_ID",),
     text_last: bool = False,
     bounded: bool = False,
 ) -> DataFrame:
     """Statistics per ``by + column_name``; ``stats`` maps a statistic name to
-    the columns it applies to (None: all). ``bounded`` says no ``by`` group
+    the columns it applies to (None: all). A function of the value and order
+    columns that returns an aggregate may stand for a name; its result column
+    is named after it. ``bounded`` says no ``by`` group
     is too large for one task, so exact medians need no hot-group check."""
     by = list(by)
     v, o = F.col("value"), F.col(ORD) if ORD in long_df.columns else None
@@ -115,10 +121,10 @@ def summarise(
         elif name == "nunique":
             agg = F.count_distinct(_masked(_value_token(), cols))
         else:
-            agg = STATISTICS[name](_masked(v, cols), o)
+            agg = (name if callable(name) else STATISTICS[name])(_masked(v, cols), o)
         if cols is not None:
             agg = F.when(F.col("column_name").isin(cols), agg)
-        aggs.append(agg.alias(name))
+        aggs.append(agg.alias(stat_name(name)))
     if text_last:
         aggs.append(last_non_null(F.col("text_value"), o).alias("last_text"))
     if "median" in stats and bounded:
@@ -131,7 +137,7 @@ def summarise(
         if median_cols is not None:
             median = F.when(F.col("column_name").isin(median_cols), median)
         out = numbered.groupBy(*groups).agg(*aggs, median.alias("median"))
-        names = list(stats) + (["last_text"] if text_last else [])
+        names = [stat_name(s) for s in stats] + (["last_text"] if text_last else [])
         return out.select(*groups, *names)
     out = long_df.groupBy(*by, "column_name").agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
     if "median" not in stats:
@@ -143,7 +149,7 @@ def summarise(
     if median_cols is not None:
         present = present.where(F.col("column_name").isin(median_cols))
     medians = exact_quantiles(present, [*by, "column_name"], "value", {"median": 0.5}, bounded=bounded)
-    names = list(stats) + (["last_text"] if text_last else [])
+    names = [stat_name(s) for s in stats] + (["last_text"] if text_last else [])
     return out.join(medians, [*by, "column_name"], "left").select(*by, "column_name", *names)
 
 

@@ -127,12 +127,30 @@ FROM a
 """
 
 
-def auc_logloss_of(scored: DataFrame, group: str = "run_id") -> DataFrame:
-    """Exact AUC (ties count one half) and clipped log loss per group.
+def auc_of(scored: DataFrame, groups: list[str], score: str) -> DataFrame:
+    """``negatives``, ``positives`` and exact ``auc`` (ties count one half)
+    per group, over rows that have a score; NULL without both classes.
+
+    Rows are first reduced to class counts per distinct score (partial
+    aggregation), then a running count of negatives below each score comes
+    from the sequence operator."""
+    y = F.when(F.col(score).isNotNull(), F.col(LABEL))
+    levels = scored.groupBy(*groups, score).agg(
+        F.coalesce(F.sum(y), F.lit(0)).cast("long").alias("pos"),
+        F.coalesce(F.sum(1 - y), F.lit(0)).cast("long").alias("neg"),
+    )
+    ranked = sequence(levels, groups, [(score, True)], cumsum=["neg"])
+    below = F.col("cum_neg") - F.col("neg")
+    counts = ranked.groupBy(*groups).agg(
+        F.sum("neg").alias("negatives"), F.sum("pos").alias("positives"),
+        F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("_hits"),
+    )
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return counts.select(*groups, "negatives", "positives", F.when(pairs > 0, F.col("_hits") / pairs).alias("auc"))
+
 
-    Rows are first reduced to class counts per distinct prediction (partial
-    aggregation), then a running count of negatives below each prediction
-    comes from the sequence operator."""
+def auc_logloss_of(scored: DataFrame, group: str = "run_id") -> DataFrame:
+    """Exact AUC (ties count one half) and clipped log loss per group."""
     p = F.col("prediction")
     y = F.col(LABEL)
     eps = 1e-15
@@ -141,17 +159,7 @@ def auc_logloss_of(scored: DataFrame, group: str = "run_id") -> DataFrame:
         F.avg(-(y * F.log(clipped) + (1 - y) * F.log(1 - clipped))).alias("logloss"),
         F.sum(y).alias("_P"), F.count(F.lit(1)).alias("_n"),
     )
-    levels = scored.groupBy(group, "prediction").agg(
-        F.sum(y).cast("long").alias("pos"), F.sum(1 - y).cast("long").alias("neg")
-    )
-    ranked = sequence(levels, [group], [("prediction", True)], cumsum=["neg"])
-    below = F.col("cum_neg") - F.col("neg")
-    auc_parts = ranked.groupBy(group).agg(
-        F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("_hits"),
-        F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"),
-    )
-    auc = F.when((F.col("_pos") > 0) & (F.col("_neg") > 0), F.col("_hits") / (F.col("_pos") * F.col("_neg")))
-    return auc_parts.join(loss, group).select(group, auc.alias("auc"), "logloss")
+    return auc_of(scored, [group], "prediction").join(loss, group).select(group, "auc", "logloss")
 
 
 def auc_logloss(spark: SparkSession, data_dir: str) -> DataFrame:

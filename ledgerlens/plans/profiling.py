@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import as_text, nan_to_null
-from ledgerlens.operators.history import hot_customers, with_order
 from ledgerlens.operators.panel import ORD, to_long
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.summaries import summarise, to_wide
@@ -278,8 +277,8 @@ def _pair_sums(wide: DataFrame, blocks: list[list[str]]) -> DataFrame:
     """Per partition and block of features, masked Gram sums of every pair
     of features in the block (numpy), in one pass over the customers; the
     shuffle carries blocks times pairs times partitions rows, never
-    customers. Values are shifted by each feature's minimum first, which
-    keeps the one-pass sums numerically stable."""
+    customers. Values are shifted by about each feature's median first, which
+    keeps the one-pass sums numerically stable, also beside a far outlier."""
     names = [c for block in blocks for c in block]
     schema = T.StructType([
         T.StructField("block", T.IntegerType()),
@@ -288,8 +287,8 @@ def _pair_sums(wide: DataFrame, blocks: list[list[str]]) -> DataFrame:
         T.StructField("sb", T.DoubleType()), T.StructField("saa", T.DoubleType()),
         T.StructField("sbb", T.DoubleType()), T.StructField("sab", T.DoubleType()),
     ])
-    # One row of minima, one value per feature: a bounded collect.
-    shift = wide.agg(*[F.min(f"`{c}`").alias(c) for c in names]).first()
+    # One row, one value per feature: a bounded collect.
+    shift = wide.agg(*[F.percentile_approx(f"`{c}`", 0.5, 100).alias(c) for c in names]).first()
     offsets = {c: 0.0 if shift[c] is None else float(shift[c]) for c in names}
 
     def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -319,11 +318,8 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of summary features with the same statistic, as
     a strict lower triangle (later column against earlier column)."""
     panel = train_panel(spark, data_dir)
-    hot = hot_customers(panel)
     nums = [m for m in MEASURES if m in panel.columns and m not in CAT12]
-    long = to_long(with_order(panel, hot=hot), [KEY, ORD], nums)
-    stats = summarise(long, {s: None for s in CORRELATION_STATS}, bounded=hot is None)
-    wide = to_wide(stats, KEY, nums, CORRELATION_STATS)
+    wide = numeric_summary_table(panel, CORRELATION_STATS)
     root = run_folder(spark, "feature_correlation")
     wide.write.parquet(root + "/features")
     wide = spark.read.parquet(root + "/features")

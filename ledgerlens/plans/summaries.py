@@ -9,13 +9,15 @@ from that table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import divide
-from ledgerlens.operators.history import hot_customers, with_order, with_positions
+from ledgerlens.operators.history import per_customer, split_customers, with_order
 from ledgerlens.operators.panel import ORD, to_long
-from ledgerlens.operators.summaries import summarise, to_wide
+from ledgerlens.operators.summaries import FROM_END, StatFn, summarise, to_wide
 from ledgerlens.plans.common import labels, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, in_list, long_all_cte, long_cte, statements_cte
 from ledgerlens.schema import CAT11, CAT12, DATE, KEY, LABEL, MEASURES, SEQ, family_of
@@ -34,11 +36,17 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def numeric_summary_long(panel: DataFrame, stats: list[str] = EIGHT_STATS) -> DataFrame:
-    """``(customer_ID, column_name, <stats>)`` for every numeric measure."""
-    hot = hot_customers(panel)
-    long = to_long(with_order(panel, hot=hot), [KEY, ORD], _numeric(panel))
-    return summarise(long, {s: None for s in stats}, bounded=hot is None)
+def numeric_summary_long(panel: DataFrame, stats: Sequence[str | StatFn] = EIGHT_STATS,
+                         hot_threshold: int | None = None) -> DataFrame:
+    """``(customer_ID, column_name, <stats>)`` for every numeric measure.
+    ``stats`` mixes names of statistics with functions of the caller's own,
+    which take the value and the order column and return an aggregate."""
+    nums = _numeric(panel)
+
+    def compute(ordered: DataFrame, bounded: bool) -> DataFrame:
+        return summarise(to_long(ordered, [KEY, ORD, FROM_END], nums), {s: None for s in stats}, bounded=bounded)
+
+    return per_customer(panel, compute, hot_threshold=hot_threshold)
 
 
 def numeric_summary_table(panel: DataFrame, stats: list[str] = EIGHT_STATS) -> DataFrame:
@@ -57,6 +65,31 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return long
 
 
+def custom_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named statistics beside two of the caller's own: the range of the
+    values and the value on the second statement from the end (-127 for a
+    customer with one statement)."""
+
+    def range(value: Column, order: Column) -> Column:
+        return F.max(value) - F.min(value)
+
+    def last2(value: Column, order: Column) -> Column:
+        return F.when(F.max(order) == 1, F.lit(-127.0)).otherwise(F.max(F.when(F.col(FROM_END) == 2, value)))
+
+    return numeric_summary_long(train_panel(spark, data_dir), ["mean", "last", range, last2])
+
+
+CUSTOM_SUMMARY_SQL = f"""
+WITH {statements_cte('train_statements')},
+{long_cte(NUMERIC_NOT_CAT12)}
+SELECT customer_ID, column_name, avg(value) AS mean,
+       last(value ORDER BY S_2, statement_id) FILTER (WHERE value IS NOT NULL) AS last,
+       max(value) - min(value) AS range,
+       CASE WHEN count(*) = 1 THEN -127.0 ELSE list(value ORDER BY S_2, statement_id)[-2] END AS last2
+FROM lng GROUP BY customer_ID, column_name
+"""
+
+
 NUMERIC_SUMMARY_SQL = f"""
 WITH {statements_cte('train_statements')},
 {long_cte(NUMERIC_NOT_CAT12)},
@@ -96,11 +129,17 @@ def family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics chosen by column family: balances get last, nunique and
     count; payments get moments, median and count but no max; categoricals
     get last and nunique; the rest get everything but nunique."""
-    panel = train_panel(spark, data_dir)
-    hot = hot_customers(panel)
+    return family_summary_table(train_panel(spark, data_dir))
+
+
+def family_summary_table(panel: DataFrame, hot_threshold: int | None = None) -> DataFrame:
     measures = [m for m in MEASURES if m in panel.columns]
-    long = to_long(with_order(panel, hot=hot), [KEY, ORD], measures)
-    out = summarise(long, _family_stats(measures), text_last=True, bounded=hot is None)
+
+    def compute(ordered: DataFrame, bounded: bool) -> DataFrame:
+        return summarise(to_long(ordered, [KEY, ORD], measures), _family_stats(measures), text_last=True,
+                         bounded=bounded)
+
+    out = per_customer(panel, compute, hot_threshold=hot_threshold)
     return out.select(
         KEY, "column_name", "mean", "std", "min", "max", "var", "median", "last",
         F.col("last_text"), F.col("count").cast("long"), F.col("nunique").cast("long"),
@@ -129,10 +168,18 @@ FROM lng GROUP BY customer_ID, column_name
 """
 
 
-def avg_min_max_table(panel: DataFrame) -> DataFrame:
+def avg_min_max_table(panel: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+    """Ordinary customers are brought together before their statements turn
+    into one row per measure, so whole statements are shuffled, not cells.
+    Large customers are combined where their statements lie."""
     nums = _numeric(panel)
-    long = to_long(panel, [KEY], nums)
-    return summarise(long, {"avg": None, "min": None, "max": None})
+
+    def stats(part: DataFrame) -> DataFrame:
+        return summarise(to_long(part, [KEY], nums), {"avg": None, "min": None, "max": None})
+
+    ordinary, large = split_customers(panel, hot_threshold)
+    out = stats(ordinary.repartition(KEY))
+    return out if large is None else out.unionByName(stats(large))
 
 
 def avg_min_max_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +199,8 @@ def class_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, minimum and maximum per labelled customer, written as ten
     wide tables (five families by two classes) for side-by-side comparison."""
     panel = train_panel(spark, data_dir)
-    labelled = panel.join(labels(spark, data_dir), KEY, "inner")
     nums = _numeric(panel)
-    long = to_long(labelled, [KEY, LABEL], nums)
-    stats = summarise(long, {"avg": None, "min": None, "max": None}, by=[KEY, LABEL])
+    stats = avg_min_max_table(panel).join(labels(spark, data_dir), KEY)
     root = run_folder(spark, "class_family_summary")
     stats = _write_and_read(stats, root + "/long")
     for family in ["S_", "D_", "P_", "B_", "R_"]:
@@ -183,7 +228,7 @@ def summary_diff_table(panel: DataFrame) -> DataFrame:
     measures = [m for m in MEASURES if m in panel.columns]
     nums = [m for m in measures if m not in CAT11]
     cats = [m for m in measures if m in CAT11]
-    long = to_long(with_positions(panel), [KEY, ORD, "_from_end"], measures)
+    long = to_long(with_order(panel), [KEY, ORD, "_from_end"], measures)
     return summarise(
         long,
         {"mean": nums, "std": nums, "min": nums, "max": nums, "last": measures, "diff1": nums,
@@ -285,16 +330,8 @@ FROM s
 
 def latest_statement_table(panel: DataFrame) -> DataFrame:
     """Each customer's whole last statement in long form, NULLs kept."""
-    ordered = with_order(panel)
-    measures = [m for m in MEASURES if m in panel.columns]
-    long = to_long(ordered, [KEY, DATE, SEQ, ORD], measures)
-    o = F.col(ORD)
-    return long.groupBy(KEY, "column_name").agg(
-        F.max(DATE).alias(DATE),
-        F.max_by(SEQ, o).alias(SEQ),
-        F.max_by("value", o).alias("value"),
-        F.max_by("text_value", o).alias("text_value"),
-    ).select(KEY, DATE, SEQ, "column_name", "value", "text_value")
+    latest = with_order(panel).where(F.col(FROM_END) == 1)
+    return to_long(latest, [KEY, DATE, SEQ], [m for m in MEASURES if m in panel.columns])
 
 
 def latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,32 +30,32 @@ def read_statements(spark: SparkSession, path: str, schema: T.StructType | None
     return spark.read.schema(schema or statements_schema()).parquet(path)
 
 
-# CSV conventions of statement deliveries: a header row, values kept exactly
-# (no whitespace trimming), empty field for NULL, quoted empty text for ''.
-CSV_OPTIONS = {
+# CSV conventions of deliveries: a header row, values kept exactly (no
+# whitespace trimming), empty field for NULL, quoted empty text for ''.
+_CSV_FORMAT = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
-    "mode": "FAILFAST",
 }
+CSV_WRITE = {**_CSV_FORMAT, "nullValue": "", "emptyValue": '""'}
+# The reader turns an empty field into ``nullValue`` before it compares fields
+# with it, so that must be a text that no quoted field holds.
+CSV_READ = {**_CSV_FORMAT, "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
 
 
 def read_statements_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Raw statement rows from CSV files with a header, parsed with the
     declared schema (no inference); a row that does not parse fails the job."""
-    return spark.read.schema(schema or statements_schema()).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema or statements_schema()).options(**CSV_READ).csv(path)
 
 
 def write_statements_csv(df: DataFrame, path: str) -> None:
     """Statement rows as CSV files that ``read_statements_csv`` reads back
     unchanged."""
-    options = {k: v for k, v in CSV_OPTIONS.items() if k != "mode"}
-    df.write.mode("errorifexists").options(**options).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:

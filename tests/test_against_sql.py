@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches, duck
-from ledgerlens.plans import dates, ingest, keys, metrics, profiling, recipes, summaries
+from ledgerlens.plans import comparison, dates, ingest, keys, metrics, profiling, recipes, summaries
 from ledgerlens.streaming import statements as streams
 
 CASES = [
@@ -27,6 +27,9 @@ CASES = [
     (keys.cohort_rows, keys.COHORT_ROWS_SQL, ["statement_id"]),
     (keys.distinct_entities, keys.DISTINCT_ENTITIES_SQL, ["group_name"]),
     (summaries.numeric_summary, summaries.NUMERIC_SUMMARY_SQL, ["customer_ID", "column_name"]),
+    (summaries.custom_summary, summaries.CUSTOM_SUMMARY_SQL, ["customer_ID", "column_name"]),
+    (comparison.class_separation, comparison.CLASS_SEPARATION_SQL, ["column_name", "statistic"]),
+    (comparison.train_test_drift, comparison.TRAIN_TEST_DRIFT_SQL, ["column_name"]),
     (summaries.family_summary, summaries.FAMILY_SUMMARY_SQL, ["customer_ID", "column_name"]),
     (summaries.summary_diff_train, summaries.SUMMARY_DIFF_TRAIN_SQL, ["customer_ID", "column_name"]),
     (summaries.summary_diff_test, summaries.SUMMARY_DIFF_TEST_SQL, ["customer_ID", "column_name"]),
