@@ -5,14 +5,13 @@ without putting any group on a single task.
 task. For a customer (or a model run) holding a large share of all rows that
 task becomes the whole job. Instead:
 
-1. range-partition on ``(group, order)`` so a large group spreads over many
-   partitions, sort each partition, and checkpoint (sampled range bounds must
-   not move between the two passes below);
-2. pass 1 summarises each partition in one small row: its first and last
-   group, their row counts and sums, and its last row;
-3. the driver chains those P rows (P = number of partitions, a bound we
-   choose) into per-partition carry-ins;
-4. pass 2 numbers rows inside each partition and adds the carry-ins.
+1. range-partition on ``(group, order)``, so a large group spreads over many
+   partitions, and checkpoint (sampled range bounds must not move later);
+2. number the rows inside each block, the part of a group in one partition;
+3. for groups that span partitions, sum up the blocks before each block and
+   add that to its rows. A partition is in at most two such groups, the ones
+   it begins and ends in, so this table has at most two rows per partition
+   and is broadcast.
 
 Columns added: ``seq_rn`` (1-based position in the group), ``seq_n`` (group
 size), ``lag_<c>`` (value on the previous row of the group, NULL on the
@@ -21,75 +20,19 @@ first), ``cum_<c>`` (inclusive running sum within the group).
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.workspace import cut_lineage
 
-_PID = "_seq_pid"
-# Rows of the narrow input per range partition; a partition is one pandas
-# frame in a task.
-ROWS_PER_PARTITION = 5_000_000
-_GROUP_SENTINEL = "\u0000null"
+_PART = "_seq_part"
 
 
-def _sort_exprs(group_cols: Sequence[str], order: Sequence[tuple[str, bool]]):
-    exprs = [F.col(c).asc_nulls_first() for c in group_cols]
-    for name, ascending in order:
-        exprs.append(F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last())
-    return exprs
-
-
-def _group_keys(pdf: pd.DataFrame, group_cols: Sequence[str]) -> pd.Series:
-    if not group_cols:
-        return pd.Series(["all"] * len(pdf), index=pdf.index, dtype=object)
-    parts = [pdf[c].astype(object).where(pdf[c].notna(), _GROUP_SENTINEL).astype(str) for c in group_cols]
-    key = parts[0]
-    for p in parts[1:]:
-        key = key + "\u0001" + p
-    return key
-
-
-def _jsonable(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "isoformat"):
-        return {"__date__": v.isoformat()}
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _from_json(v):
-    if isinstance(v, dict) and "__date__" in v:
-        import datetime as _dt
-
-        text = v["__date__"]
-        return _dt.date.fromisoformat(text[:10]) if len(text) <= 10 else _dt.datetime.fromisoformat(text)
-    return v
-
-
-def _read_partition(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return None
-    return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0].reset_index(drop=True)
-
-
-def partitions_for(df: DataFrame) -> int:
-    """Range partitions for ``df``: at least the shuffle partitions, and
-    enough that none holds more than ``ROWS_PER_PARTITION`` rows, since each
-    task reads its whole partition into one pandas frame."""
-    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.count()
-    return max(default, -(-rows // ROWS_PER_PARTITION))
+def _direction(name: str, ascending: bool) -> Column:
+    return F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last()
 
 
 def sequence(
@@ -105,120 +48,53 @@ def sequence(
 
     The order must be total within a group (end it with a unique column):
     the range partitioner cannot split rows with equal sort keys, so a
-    total order is also what keeps every partition within its row budget.
+    total order is also what keeps every partition small.
     """
-    spark = df.sparkSession
-    group_cols = list(group_cols)
-    parts = num_partitions or partitions_for(df)
-    exprs = _sort_exprs(group_cols, order)
-    ranged = df.repartitionByRange(parts, *exprs).sortWithinPartitions(*exprs)
-    ranged = cut_lineage(ranged.withColumn(_PID, F.spark_partition_id()))
-
-    lag = list(lag)
-    cumsum = list(cumsum)
-
-    summary_schema = T.StructType([
-        T.StructField("pid", T.IntegerType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("first_group", T.StringType()),
-        T.StructField("last_group", T.StringType()),
-        T.StructField("n_first", T.LongType()),
-        T.StructField("n_last", T.LongType()),
-        T.StructField("sums_first", T.StringType()),
-        T.StructField("sums_last", T.StringType()),
-        T.StructField("last_row", T.StringType()),
-    ])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _read_partition(batches)
-        if pdf is None:
-            return
-        keys = _group_keys(pdf, group_cols)
-        first_g, last_g = keys.iloc[0], keys.iloc[-1]
-        in_first = keys == first_g
-        in_last = keys == last_g
-        sums_first = [float(pdf.loc[in_first, c].fillna(0).sum()) for c in cumsum]
-        sums_last = [float(pdf.loc[in_last, c].fillna(0).sum()) for c in cumsum]
-        last_row = [_jsonable(pdf[c].iloc[-1]) for c in lag]
-        yield pd.DataFrame({
-            "pid": [int(pdf[_PID].iloc[0])],
-            "n_rows": [len(pdf)],
-            "first_group": [first_g],
-            "last_group": [last_g],
-            "n_first": [int(in_first.sum())],
-            "n_last": [int(in_last.sum())],
-            "sums_first": [json.dumps(sums_first)],
-            "sums_last": [json.dumps(sums_last)],
-            "last_row": [json.dumps(last_row)],
-        })
-
-    # One row per non-empty partition: bounded by ``parts``, safe to collect.
-    rows = sorted(ranged.mapInPandas(summarise, summary_schema).collect(), key=lambda r: r["pid"])
-
-    carry_in: dict[int, dict] = {}
-    totals: dict[str, int] = {}
-    carry_group, carry_count, carry_sums, carry_row = None, 0, [0.0] * len(cumsum), None
-    for r in rows:
-        first_g, last_g = r["first_group"], r["last_group"]
-        sums_first = json.loads(r["sums_first"])
-        sums_last = json.loads(r["sums_last"])
-        if first_g == carry_group:
-            offset, offsums, prev = carry_count, carry_sums, json.loads(carry_row)
-        else:
-            offset, offsums, prev = 0, [0.0] * len(cumsum), None
-        carry_in[r["pid"]] = {"group": first_g, "offset": offset, "sums": offsums, "prev": prev}
-        totals[first_g] = offset + r["n_first"]
-        if first_g == last_g:
-            carry_count = offset + r["n_rows"]
-            carry_sums = [a + b for a, b in zip(offsums, sums_last)]
-        else:
-            carry_count = r["n_last"]
-            carry_sums = sums_last
-            totals[last_g] = r["n_last"]
-        carry_group, carry_row = last_g, r["last_row"]
-        totals[last_g] = carry_count
-    # Totals of groups that touch a partition edge; inner groups count locally.
-    edge_totals = totals
-
-    out_fields = list(df.schema.fields) + [
-        T.StructField("seq_rn", T.LongType()),
-        T.StructField("seq_n", T.LongType()),
-    ]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out_fields += [T.StructField(f"lag_{c}", types[c]) for c in lag]
-    integral = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
-    sum_types = {c: (T.LongType() if isinstance(types[c], integral) else T.DoubleType()) for c in cumsum}
-    out_fields += [T.StructField(f"cum_{c}", sum_types[c]) for c in cumsum]
-    out_schema = T.StructType(out_fields)
-    columns = [f.name for f in df.schema.fields]
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _read_partition(batches)
-        if pdf is None:
-            return
-        pid = int(pdf[_PID].iloc[0])
-        info = carry_in[pid]
-        keys = _group_keys(pdf, group_cols)
-        is_first = keys == info["group"]
-        rn = pdf.groupby(keys, sort=False).cumcount() + 1
-        rn = rn + is_first.astype("int64") * info["offset"]
-        local_n = keys.map(keys.value_counts())
-        n = keys.map(lambda k: edge_totals.get(k)).astype("float64")
-        n = n.fillna(local_n.astype("float64")).astype("int64")
-        out = pdf[columns].copy()
-        out["seq_rn"] = rn.astype("int64")
-        out["seq_n"] = n
-        new_group = keys.ne(keys.shift())
-        for i, c in enumerate(lag):
-            prev = pdf[c].shift(1).astype(object)
-            prev[new_group] = None
-            if info["prev"] is not None:
-                prev.iloc[0] = _from_json(info["prev"][i])
-            out[f"lag_{c}"] = prev
-        for i, c in enumerate(cumsum):
-            run = pdf[c].fillna(0).groupby(keys, sort=False).cumsum()
-            run = run + is_first.astype("float64") * info["sums"][i]
-            out[f"cum_{c}"] = run.round().astype("int64") if isinstance(sum_types[c], T.LongType) else run.astype("float64")
-        yield out
-
-    return ranged.mapInPandas(number, out_schema)
+    groups = list(group_cols)
+    by_order = [_direction(*o) for o in order]
+    ranges = [_direction(g, True) for g in groups] + by_order
+    ranged = df.repartitionByRange(*([num_partitions] if num_partitions else []), *ranges)
+    ranged = cut_lineage(ranged.withColumn(_PART, F.spark_partition_id()))
+
+    block = Window.partitionBy(_PART, *groups)
+    rows = block.orderBy(*by_order)
+    so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = ranged.withColumns({
+        "seq_rn": F.row_number().over(rows).cast("long"),
+        "seq_n": F.count(F.lit(1)).over(block),
+        **{f"lag_{c}": F.lag(c).over(rows) for c in lag},
+        **{f"cum_{c}": F.sum(F.coalesce(c, F.lit(0))).over(so_far) for c in cumsum},
+    })
+
+    carried = _carried(numbered, groups, lag, cumsum)
+    same_block = [F.col(_PART) == F.col("_of_part"), *[F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups]]
+    joined = numbered.join(F.broadcast(carried), reduce(Column.__and__, same_block), "left")
+    starts_block = (F.col("seq_rn") == 1) & F.col("_of_part").isNotNull()
+    return joined.select(
+        *df.columns,
+        (F.col("seq_rn") + F.coalesce("_rows_before", F.lit(0))).alias("seq_rn"),
+        F.coalesce("_group_rows", "seq_n").alias("seq_n"),
+        *[F.when(starts_block, F.col(f"_before_{c}")).otherwise(F.col(f"lag_{c}")).alias(f"lag_{c}") for c in lag],
+        *[(F.col(f"cum_{c}") + F.coalesce(f"_sum_before_{c}", F.lit(0))).alias(f"cum_{c}") for c in cumsum],
+    )
+
+
+def _carried(numbered: DataFrame, groups: list[str], lag: Sequence[str], cumsum: Sequence[str]) -> DataFrame:
+    """What the earlier blocks of its group bring to each block, for groups
+    with several blocks."""
+    blocks = numbered.groupBy(_PART, *groups).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.max_by(c, "seq_rn").alias(f"_last_{c}") for c in lag],
+        *[F.sum(F.coalesce(c, F.lit(0))).alias(f"_sum_{c}") for c in cumsum],
+    )
+    group = Window.partitionBy(*groups)
+    in_order = group.orderBy(_PART)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(
+        F.col(_PART).alias("_of_part"), *[F.col(g).alias(f"_of_{g}") for g in groups],
+        F.count(F.lit(1)).over(group).alias("_blocks"),
+        F.sum("_rows").over(group).alias("_group_rows"),
+        F.sum("_rows").over(before).alias("_rows_before"),
+        *[F.lag(f"_last_{c}").over(in_order).alias(f"_before_{c}") for c in lag],
+        *[F.sum(f"_sum_{c}").over(before).alias(f"_sum_before_{c}") for c in cumsum],
+    ).where("_blocks > 1")
