@@ -7,16 +7,17 @@
   and doubles nothing.
 * ``latest_statement_stream``: a streaming aggregation keeps, per customer,
   the greatest ``(S_2, statement_id, row)``; a late older statement never
-  wins. Each micro-batch emits only the customers it changed (update mode)
-  and appends them, tagged with the batch id, to an update log; the current
-  table is the newest entry per customer (``read_latest``).
+  wins.
 * ``feature_refresh_stream``: incrementally mergeable per-customer features
   (count, first and last date, mean and last non-null ``P_2``, maxima of
-  ``B_11`` and ``D_39``) kept in the state store; only customers with new
-  statements are recomputed and merged by key into the feature log.
-
-Every sink write in ``foreachBatch`` goes to a folder named by the batch id,
-so a replayed batch rewrites the same folder with the same rows.
+  ``B_11`` and ``D_39``) kept in the state store.
+
+The last two emit only the customers that a batch changed and merge them by
+key into a table of the feature store, which holds one row per customer after
+every batch. A batch carries its customers' whole rows, so merging a replayed
+batch again changes nothing. Each merge writes the table anew, so by default
+one batch takes all files that wait; earlier versions stay for readers that
+still hold them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.columns import nan_to_null, parse_iso_date
 from ledgerlens.schema import DATE, KEY, MEASURES, SEQ, statements_schema
+from ledgerlens.sources.store import find_table, write_store
+
+LATEST = "latest_statement"
+FEATURES = "statement_features"
 
 
 def _source(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -66,66 +71,53 @@ def ingest_stream(
     _run(q2)
 
 
-def _append_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}"
-        )
-    return write
+def merge_by_customer(current: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """``current`` with the rows of ``changed`` in place of those of the same customers."""
+    if current is None:
+        return changed
+    both = current.withColumn("_new", F.lit(0)).unionByName(changed.withColumn("_new", F.lit(1)))
+    row = F.struct(*[c for c in changed.columns if c != KEY])
+    return both.groupBy(KEY).agg(F.max_by(row, "_new").alias("row")).select(KEY, "row.*")
+
+
+def _merge_stream(changes: DataFrame, root: str, table: str, checkpoint: str) -> None:
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        write_store(spark, root, {table: merge_by_customer(find_table(spark, root, table), changed)})
+
+    _run(changes.writeStream.outputMode("update").foreachBatch(merge)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def latest_statement_stream(
-    spark: SparkSession, source_dir: str, log_path: str, checkpoint: str, *, files_per_batch: int | None = 1,
+    spark: SparkSession, source_dir: str, root: str, checkpoint: str, *, files_per_batch: int | None = None,
 ) -> None:
-    """Keep each customer's latest statement (greatest date, then id)."""
+    """Keep each customer's latest statement (greatest date, then id) in the
+    table ``LATEST`` of the store at ``root``."""
     clean = _clean(_source(spark, source_dir, files_per_batch))
     measures = [m for m in MEASURES if m in clean.columns]
-    latest = clean.groupBy(KEY).agg(F.max(F.struct(DATE, SEQ, *measures)).alias("row"))
-    q = (latest.writeStream.outputMode("update").foreachBatch(_append_batch(log_path))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
-
-
-def read_latest(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current table of the update log: per customer, the newest entry."""
-    log = spark.read.parquet(log_path)
-    return log.groupBy(KEY).agg(F.max_by("row", "_batch").alias("row")).select(KEY, "row.*")
+    latest = clean.groupBy(KEY).agg(F.max(F.struct(DATE, SEQ, *measures)).alias("row")).select(KEY, "row.*")
+    _merge_stream(latest, root, LATEST, checkpoint)
 
 
 def feature_refresh_stream(
-    spark: SparkSession, source_dir: str, log_path: str, checkpoint: str, *, files_per_batch: int | None = 1,
+    spark: SparkSession, source_dir: str, root: str, checkpoint: str, *, files_per_batch: int | None = None,
 ) -> None:
-    """Incrementally maintained per-customer features."""
+    """Keep per-customer features current in the table ``FEATURES`` of the
+    store at ``root``."""
     clean = _clean(_source(spark, source_dir, files_per_batch)).dropDuplicates([SEQ])
     p2 = F.col("P_2")
+    last_p2 = F.max(F.when(p2.isNotNull(), F.struct(F.col(DATE), F.col(SEQ), p2.alias("v"))))
     features = clean.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("S_2_count"),
         F.min(DATE).alias("S_2_first"),
         F.max(DATE).alias("S_2_last"),
-        F.sum(p2.cast("double")).alias("_p2_sum"),
-        F.count(p2).alias("_p2_n"),
-        F.max(F.when(p2.isNotNull(), F.struct(F.col(DATE), F.col(SEQ), p2.alias("v")))).alias("_p2_last"),
+        F.avg(p2.cast("double")).alias("P_2_mean"),
+        last_p2.getField("v").alias("P_2_last"),
         F.max("B_11").alias("B_11_max"),
         F.max("D_39").alias("D_39_max"),
     )
-    q = (features.writeStream.outputMode("update").foreachBatch(_append_batch(log_path))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
-
-
-def read_features(spark: SparkSession, log_path: str) -> DataFrame:
-    log = spark.read.parquet(log_path)
-    cur = log.groupBy(KEY).agg(F.max_by(F.struct(*[c for c in log.columns if c != KEY]), "_batch").alias("r"))
-    return cur.select(
-        KEY,
-        F.col("r.S_2_count").cast("long").alias("S_2_count"),
-        F.col("r.S_2_first").alias("S_2_first"),
-        F.col("r.S_2_last").alias("S_2_last"),
-        F.when(F.col("r._p2_n") > 0, F.col("r._p2_sum") / F.col("r._p2_n")).alias("P_2_mean"),
-        F.col("r._p2_last.v").cast("float").alias("P_2_last"),
-        F.col("r.B_11_max").cast("float").alias("B_11_max"),
-        F.col("r.D_39_max").cast("float").alias("D_39_max"),
-    )
+    _merge_stream(features, root, FEATURES, checkpoint)
 
 
 def feature_refresh_sql(table: str = "train_statements") -> str:

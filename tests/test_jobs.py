@@ -173,8 +173,7 @@ def test_feature_correlation_against_pandas(spark, sf001):
 
 def test_latest_statement_upsert_ignores_late_older_rows(spark):
     from ledgerlens.schema import statements_schema
-    from ledgerlens.streaming.statements import (feature_refresh_stream, latest_statement_stream, read_features,
-                                                 read_latest)
+    from ledgerlens.streaming.statements import FEATURES, LATEST, feature_refresh_stream, latest_statement_stream
 
     schema = statements_schema()
     names = [f.name for f in schema.fields]
@@ -193,15 +192,19 @@ def test_latest_statement_upsert_ignores_late_older_rows(spark):
     # statement on the same date with a larger id, and a malformed date.
     deliveries = [
         [("a", "2017-05-01", 10, 1.0), ("b", "2017-04-01", 20, 2.0)],
-        [("a", "2017-03-01", 11, 9.0), ("b", "2017-04-01", 21, None), ("b", "2017-13-01", 22, 5.0)],
+        [("a", "2017-03-01", 11, 9.0), ("b", "2017-04-01", 21, None), ("b", "2017-13-01", 22, 5.0),
+         ("c", "2017-02-01", 30, 7.0)],
     ]
     for i, items in enumerate(deliveries):
         rows(items).coalesce(1).write.parquet(f"{arrive}/d{i}")
-        latest_statement_stream(spark, arrive + "/*", root + "/latest", root + "/ck_latest")
-        feature_refresh_stream(spark, arrive + "/*", root + "/features", root + "/ck_features")
-    latest = {r[KEY]: (str(r[DATE]), r[SEQ], r["P_2"]) for r in read_latest(spark, root + "/latest").collect()}
-    assert latest == {"a": ("2017-05-01", 10, 1.0), "b": ("2017-04-01", 21, None)}
-    feats = {r[KEY]: r for r in read_features(spark, root + "/features").collect()}
+        latest_statement_stream(spark, arrive + "/*", root + "/store", root + "/ck_latest")
+        feature_refresh_stream(spark, arrive + "/*", root + "/store", root + "/ck_features")
+        stored = read_table(spark, root + "/store", LATEST)
+        assert sorted(r[KEY] for r in stored.select(KEY).collect()) == ["a", "b", "c"][:2 + i]
+    latest = {r[KEY]: (str(r[DATE]), r[SEQ], r["P_2"]) for r in stored.collect()}
+    assert latest == {"a": ("2017-05-01", 10, 1.0), "b": ("2017-04-01", 21, None),
+                      "c": ("2017-02-01", 30, 7.0)}
+    feats = {r[KEY]: r for r in read_table(spark, root + "/store", FEATURES).collect()}
     assert feats["a"]["S_2_count"] == 2 and str(feats["a"]["S_2_first"]) == "2017-03-01"
     assert feats["a"]["P_2_last"] == 1.0 and feats["a"]["P_2_mean"] == 5.0
     assert feats["b"]["S_2_count"] == 2 and feats["b"]["P_2_last"] == 2.0
