@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import as_text, nan_to_null
 from ledgerlens.operators.panel import ORD, to_long
-from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.operators.quantiles import quantiles_of_large_groups
 from ledgerlens.operators.summaries import summarise, to_wide
 from ledgerlens.plans.common import labels, raw_test, raw_train, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, long_cte, statements_cte
@@ -167,31 +167,32 @@ GROUP BY column_name, value, target
 """
 
 
-def _monthly_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = train_panel(spark, data_dir)
-    nums = [m for m in MEASURES if m in panel.columns and m not in CAT12]
-    labelled = panel.join(labels(spark, data_dir), KEY, "inner").withColumn("month", F.trunc(DATE, "month"))
-    return to_long(labelled, [LABEL, "month"], nums)
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _labelled_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train_panel(spark, data_dir).join(labels(spark, data_dir), KEY).withColumn("month", F.trunc(DATE, "month"))
+
+
+def _monthly_long(labelled: DataFrame) -> DataFrame:
+    return to_long(labelled, [LABEL, "month"], [m for m in MEASURES if m in labelled.columns and m not in CAT12])
 
 
 def monthly_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median, max and min of every numeric measure per month
-    and label class. The medians come from a distributed order statistic,
-    so a month holding a large share of all statements is never buffered
-    on one task."""
-    long = _monthly_long(spark, data_dir)
+    and label class. The medians are found by counting, so a month holding a
+    large share of all statements is neither sorted nor held by one task."""
+    folder = run_folder(spark, "monthly_class_profile")
+    # The medians read the statements several times.
+    long = _monthly_long(_stored(_labelled_months(spark, data_dir), folder + "/statements"))
     keys = [LABEL, "month", "column_name"]
-    basic = long.groupBy(*keys).agg(
+    basic = _stored(long.groupBy(*keys).agg(
         F.avg("value").alias("mean"), F.max("value").alias("max"), F.min("value").alias("min"),
         F.count("value").alias("_rows"),
-    )
-    # The small per-group table is written once; its counts tell which
-    # groups are too large for one task without another pass.
-    path = run_folder(spark, "monthly_class_profile") + "/moments"
-    basic.write.parquet(path)
-    basic = spark.read.parquet(path)
-    med = exact_quantiles(long.where(F.col("value").isNotNull()), keys, "value", {"median": 0.5},
-                          counts=basic.select(*keys, "_rows"))
+    ), folder + "/moments")
+    med = quantiles_of_large_groups(long, keys, "value", {"median": 0.5}, basic)
     return basic.join(med, keys, "left").select(
         F.col(LABEL).cast("int").alias(LABEL), "month", "column_name", "mean", "median",
         F.col("max").cast("float").alias("max"), F.col("min").cast("float").alias("min"),
@@ -211,7 +212,7 @@ GROUP BY target, date_trunc('month', S_2), column_name
 def monthly_class_profile_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """The monthly class profile with ``percentile_approx`` medians: bounded
     sketch memory per group, rank error about 1 / accuracy of the count."""
-    long = _monthly_long(spark, data_dir)
+    long = _monthly_long(_labelled_months(spark, data_dir))
     out = long.groupBy(LABEL, "month", "column_name").agg(
         F.avg("value").alias("mean"),
         F.percentile_approx("value", 0.5, accuracy).alias("median_approx"),
@@ -224,26 +225,24 @@ def monthly_class_profile_approx(spark: SparkSession, data_dir: str, accuracy: i
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every measure over all statements: counts, missing and
     distinct values, moments and interpolated quartiles (numeric columns)."""
-    panel = train_panel(spark, data_dir)
-    measures = [m for m in MEASURES if m in panel.columns]
-    long = to_long(panel, [SEQ], measures)
-    token = F.coalesce(F.col("text_value"), F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value")).cast("string"))
+    folder = run_folder(spark, "table_profile")
+    # The quartiles read the statements several times.
+    panel = _stored(train_panel(spark, data_dir), folder + "/statements")
+    long = to_long(panel, [], [m for m in MEASURES if m in panel.columns])
     present = F.col("value").isNotNull() | F.col("text_value").isNotNull()
-    basic = long.groupBy("column_name").agg(
+    # Of number and text one is always null; adding 0.0 makes -0.0 equal to 0.0.
+    number = F.when(present, F.coalesce(F.col("value") + 0.0, F.lit(0.0)))
+    basic = _stored(long.groupBy("column_name").agg(
         F.count("value").alias("_rows"),
         F.count(F.lit(1)).alias("statements"),
         F.count_if(~present).alias("nulls"),
-        F.count_distinct(token).alias("distinct"),
+        F.count_distinct(number, F.coalesce("text_value", F.lit(""))).alias("distinct"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
-    path = run_folder(spark, "table_profile") + "/moments"
-    basic.write.parquet(path)
-    basic = spark.read.parquet(path)
-    q = exact_quantiles(long.where(F.col("value").isNotNull()), ["column_name"], "value",
-                        {"q1": 0.25, "median": 0.5, "q3": 0.75}, counts=basic.select("column_name", "_rows"))
+    ), folder + "/moments")
+    q = quantiles_of_large_groups(long, ["column_name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, basic)
     out = basic.join(q, "column_name", "left")
     return out.select(
         "column_name", F.substring("column_name", 1, 1).alias("family"), "statements", "nulls", "distinct",

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.operators.quantiles import exact_quantiles, quantiles_of_large_groups
 from ledgerlens.operators.sequence import sequence
 from ledgerlens.plans.metrics import auc_logloss_of, gain_curve_of, leaderboard_of, ordered_split_of, random_split_of
 
@@ -65,6 +65,26 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
             assert abs(got[g][name] - np.quantile(part["v"], f)) < 1e-12, (g, name)
 
 
+def test_quantiles_by_counting_equal_numpy(spark):
+    rng = np.random.default_rng(8)
+    groups = {
+        "outliers": [*rng.normal(size=700), -1e30, 1e35],
+        "repeats": [0.0] * 900 + [1.0] * 30 + list(rng.random(70)),
+        "close": list(1.0 + np.arange(600) * 2.0**-50),
+        "scales": [float(x) for x in 10.0 ** rng.uniform(-30, 30, size=400)],
+        "signs": [-0.0, 0.0, 0.0, -1.0],
+        "one": [7.0],
+        "two": [1.0, 4.0],
+    }
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("nothing", None), ("two", None)]
+    out = quantiles_of_large_groups(spark.createDataFrame(rows, "g string, v double"), ["g"], "v",
+                                    {"low": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "high": 1.0}, small=40)
+    got = {r["g"]: tuple(r)[1:] for r in out.collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        assert np.allclose(got[g], np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rtol=1e-14, atol=0), g
+
+
 def _scored(spark, targets, preds, run=1):
     rows = [(run, f"c{i:03d}", float(p), int(t)) for i, (t, p) in enumerate(zip(targets, preds))]
     return spark.createDataFrame(rows, "run_id bigint, customer_ID string, prediction double, target int")
