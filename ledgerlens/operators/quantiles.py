@@ -118,18 +118,23 @@ def _by_window(narrow: DataFrame, group_cols: list[str], fractions: Mapping[str,
 
 def exact_quantiles(
     df: DataFrame, group_cols: Sequence[str], value: str, fractions: Mapping[str, float],
-    *, hot_threshold: int | None = None, bounded: bool = False, counts: DataFrame | None = None,
+    *, hot_threshold: int | None = None, bounded: bool = False, extremes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with a column per named fraction. NULL values must
     be filtered out by the caller. ``bounded`` says the caller knows no
     group is hot (for instance, groups inside customers none of which is);
-    ``counts`` gives the non-null values per group when already known."""
+    ``extremes`` gives the non-null values per group (``_rows``), their ``min``
+    and ``max`` when already known; ``df`` should then come from a stored
+    table, as large groups read it several times."""
     group_cols = list(group_cols)
     narrow = df.select(*group_cols, F.col(value).cast("double").alias("_v"))
-    hot = None if bounded else hot_groups(narrow, group_cols, hot_threshold, counts)
+    hot = None if bounded else hot_groups(narrow, group_cols, hot_threshold, extremes)
     if hot is None:
         return _by_window(narrow, group_cols, fractions)
     ordinary = _by_window(narrow.join(hot, group_cols, "left_anti"), group_cols, fractions)
-    large = quantiles_of_large_groups(
-        cut_lineage(narrow.join(hot, group_cols, "left_semi")), group_cols, "_v", fractions)
+    if extremes is None:
+        narrow = cut_lineage(narrow.join(hot, group_cols, "left_semi"))
+    else:
+        extremes = extremes.join(hot, group_cols, "left_semi")
+    large = quantiles_of_large_groups(narrow, group_cols, "_v", fractions, extremes)
     return ordinary.unionByName(large)

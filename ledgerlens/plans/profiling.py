@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import as_text, nan_to_null
+from ledgerlens.operators.hot import MIN_HOT_ROWS
 from ledgerlens.operators.panel import ORD, to_long
-from ledgerlens.operators.quantiles import quantiles_of_large_groups
+from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.summaries import summarise, to_wide
 from ledgerlens.plans.common import labels, raw_test, raw_train, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, long_cte, statements_cte
@@ -182,17 +183,18 @@ def _monthly_long(labelled: DataFrame) -> DataFrame:
 
 def monthly_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median, max and min of every numeric measure per month
-    and label class. The medians are found by counting, so a month holding a
-    large share of all statements is neither sorted nor held by one task."""
+    and label class. Medians of more than ``MIN_HOT_ROWS`` values are found
+    by counting, so no large month is sorted or held by one task."""
     folder = run_folder(spark, "monthly_class_profile")
-    # The medians read the statements several times.
+    # Medians of large groups read the statements several times.
     long = _monthly_long(_stored(_labelled_months(spark, data_dir), folder + "/statements"))
     keys = [LABEL, "month", "column_name"]
     basic = _stored(long.groupBy(*keys).agg(
         F.avg("value").alias("mean"), F.max("value").alias("max"), F.min("value").alias("min"),
         F.count("value").alias("_rows"),
     ), folder + "/moments")
-    med = quantiles_of_large_groups(long, keys, "value", {"median": 0.5}, basic)
+    med = exact_quantiles(long.where("value is not null"), keys, "value", {"median": 0.5},
+                          hot_threshold=MIN_HOT_ROWS, extremes=basic)
     return basic.join(med, keys, "left").select(
         F.col(LABEL).cast("int").alias(LABEL), "month", "column_name", "mean", "median",
         F.col("max").cast("float").alias("max"), F.col("min").cast("float").alias("min"),
@@ -226,7 +228,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every measure over all statements: counts, missing and
     distinct values, moments and interpolated quartiles (numeric columns)."""
     folder = run_folder(spark, "table_profile")
-    # The quartiles read the statements several times.
+    # Quartiles of large columns read the statements several times.
     panel = _stored(train_panel(spark, data_dir), folder + "/statements")
     long = to_long(panel, [], [m for m in MEASURES if m in panel.columns])
     present = F.col("value").isNotNull() | F.col("text_value").isNotNull()
@@ -242,7 +244,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     ), folder + "/moments")
-    q = quantiles_of_large_groups(long, ["column_name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, basic)
+    q = exact_quantiles(long.where("value is not null"), ["column_name"], "value",
+                        {"q1": 0.25, "median": 0.5, "q3": 0.75}, hot_threshold=MIN_HOT_ROWS, extremes=basic)
     out = basic.join(q, "column_name", "left")
     return out.select(
         "column_name", F.substring("column_name", 1, 1).alias("family"), "statements", "nulls", "distinct",

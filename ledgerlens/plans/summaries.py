@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import divide
 from ledgerlens.operators.history import per_customer, split_customers, with_order
-from ledgerlens.operators.panel import ORD, to_long
+from ledgerlens.operators.panel import ORD, select_family, to_long
 from ledgerlens.operators.summaries import FROM_END, StatFn, summarise, to_wide
 from ledgerlens.plans.common import labels, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, in_list, long_all_cte, long_cte, statements_cte
@@ -204,7 +204,7 @@ def class_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "class_family_summary")
     stats = _write_and_read(stats, root + "/long")
     for family in ["S_", "D_", "P_", "B_", "R_"]:
-        cols = [c for c in nums if family_of(c) == family]
+        cols = select_family(panel.select(*nums), [family]).columns
         for target in (0, 1):
             part = stats.where((F.col(LABEL) == target) & F.col("column_name").isin(cols))
             wide = part.groupBy(KEY).pivot("column_name", cols).agg(

@@ -1,11 +1,12 @@
-"""Summaries give the same rows whether or not a customer counts as too large
-for one task."""
+"""Summaries and profiles give the same rows whether or not a group counts as
+too large for one task."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import assert_matches
+from ledgerlens.plans import profiling
 from ledgerlens.plans.common import raw_train
 from ledgerlens.plans.recipes import full_feature_table, selective_summary_table
 from ledgerlens.plans.summaries import avg_min_max_table, family_summary_table, numeric_summary_long
@@ -28,3 +29,10 @@ def test_large_customers_do_not_change_the_summary(spark, odd, summary, key):
     threshold = sizes[-1] - 1
     assert sizes[0] <= threshold
     assert_matches(summary(panel, threshold).toPandas(), summary(panel, None).toPandas(), key)
+
+
+def test_large_columns_do_not_change_the_profile(spark, sf0001, monkeypatch):
+    plain = profiling.table_profile(spark, sf0001).toPandas()
+    sizes = sorted(plain["statements"] - plain["nulls"])
+    monkeypatch.setattr(profiling, "MIN_HOT_ROWS", int(sizes[len(sizes) // 2]) - 1)
+    assert_matches(profiling.table_profile(spark, sf0001).toPandas(), plain, ["column_name"])
