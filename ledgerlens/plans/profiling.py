@@ -13,13 +13,12 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import as_text, nan_to_null
 from ledgerlens.operators.hot import MIN_HOT_ROWS
-from ledgerlens.operators.panel import ORD, to_long
+from ledgerlens.operators.panel import to_long
 from ledgerlens.operators.quantiles import exact_quantiles
-from ledgerlens.operators.summaries import summarise, to_wide
-from ledgerlens.plans.common import labels, raw_test, raw_train, test_panel, train_panel
+from ledgerlens.plans.common import labels, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, long_cte, statements_cte
-from ledgerlens.plans.summaries import EIGHT_STATS, NUMERIC_SUMMARY_SQL, numeric_summary_table
-from ledgerlens.schema import CAT12, DATE, KEY, LABEL, MEASURES, SEQ, TEXT_CODES, family_of
+from ledgerlens.plans.summaries import NUMERIC_SUMMARY_SQL, numeric_summary_table
+from ledgerlens.schema import CAT12, DATE, KEY, LABEL, MEASURES, SEQ, TEXT_CODES
 from ledgerlens.workspace import run_folder
 
 
