@@ -121,11 +121,15 @@ def _token_labels(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
 
 
 def _summaries(tagged: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """What the document score is made of: a constant, the surest tag, and the evidence of all tags."""
+    """What the document score is made of: a constant, the surest tag, the evidence of all tags, and that per 100 words.
+
+    Long texts gather chance hits, so the sum alone would take them for short toxic ones.
+    """
     most = np.zeros(texts)
     np.maximum.at(most, text, tagged)
     doubt = -np.log1p(-np.minimum(tagged, 1 - 1e-6))
-    return np.stack([np.ones(texts), most, np.log1p(np.bincount(text, doubt, texts))], 1)
+    evidence, words = np.bincount(text, doubt, texts), np.bincount(text, minlength=texts)
+    return np.stack([np.ones(texts), most, np.log1p(evidence), np.log1p(100 * evidence / np.maximum(words, 1))], 1)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 20) -> Model:
@@ -141,10 +145,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 20) -> Model:
     # every chain is a text of its own here
     weights, chain = _fit_field(tokens.features[own], row[own], labels[own], rounds)
     tagged, _ = marginals(weights[tokens.features].sum(1) + chain[4], text, chain[:4].reshape(2, 2))
-    inputs, document = _summaries(tagged, text, len(texts)), np.zeros(3)
+    inputs, document = _summaries(tagged, text, len(texts)), np.zeros(4)
     for _ in range(50):  # Newton steps of a ridge logistic regression
         chance = 1 / (1 + np.exp(-np.clip(inputs @ document, -30, 30)))
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(3)
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(4)
         document += np.linalg.solve(curve, inputs.T @ (toxic - chance) - 0.1 * document)
     return Model(weights.astype(np.float32), chain, document)
 
@@ -180,7 +184,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     sample = texts.join(chosen[0].unionAll(chosen[1]), id_col).orderBy(id_col).toArrow()
     if sample.num_rows == 0:
-        return Model(np.zeros(WEIGHTS, np.float32), np.zeros(5), np.array([-1.0, 0.0, 0.0]))
+        return Model(np.zeros(WEIGHTS, np.float32), np.zeros(5), np.array([-1.0, 0.0, 0.0, 0.0]))
     return fit(sample["text"], sample["toxic"].to_numpy() == 1)
 
 
