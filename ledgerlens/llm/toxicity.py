@@ -132,8 +132,12 @@ def _summaries(tagged: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return np.stack([np.ones(texts), most, np.log1p(evidence), np.log1p(100 * evidence / np.maximum(words, 1))], 1)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 20) -> Model:
-    """Fit the field, then the document score on its marginals."""
+def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 20, odds: float | None = None) -> Model:
+    """Fit the field, then the document score on its marginals.
+
+    ``odds`` is how many toxic documents there are to a clean one where the
+    model will be used; by default as many as among ``texts``.
+    """
     tokens = read_tokens(texts)
     text, labels = tokens.words.text, _token_labels(tokens, toxic)
     row, _ = _chains(text)
@@ -150,6 +154,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 20) -> Model:
         chance = 1 / (1 + np.exp(-np.clip(inputs @ document, -30, 30)))
         curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(4)
         document += np.linalg.solve(curve, inputs.T @ (toxic - chance) - 0.1 * document)
+    if odds and 0 < toxic.sum() < len(toxic):
+        document[0] += np.log(odds * (~toxic).sum() / toxic.sum())
     return Model(weights.astype(np.float32), chain, document)
 
 
@@ -176,7 +182,11 @@ def _fit_field(features: np.ndarray, chain: np.ndarray, labels: np.ndarray, roun
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
-    """Fit on a bounded sample: up to ``SAMPLE_TOXIC`` rows of ``labels`` with ``toxic`` 1 and ``SAMPLE_CLEAN`` with 0."""
+    """Fit on a bounded sample: up to ``SAMPLE_TOXIC`` rows of ``labels`` with ``toxic`` 1 and ``SAMPLE_CLEAN`` with 0.
+
+    The score is set to the odds of the two classes among all ``labels``, so it
+    does not depend on how many of each are in the sample.
+    """
     chosen = [
         labels.where(F.col("toxic") == toxic).select(id_col, "toxic").orderBy(F.xxhash64(id_col), id_col).limit(most)
         for toxic, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))
@@ -185,7 +195,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sample = texts.join(chosen[0].unionAll(chosen[1]), id_col).orderBy(id_col).toArrow()
     if sample.num_rows == 0:
         return Model(np.zeros(WEIGHTS, np.float32), np.zeros(5), np.array([-1.0, 0.0, 0.0, 0.0]))
-    return fit(sample["text"], sample["toxic"].to_numpy() == 1)
+    counts = dict(labels.where("toxic in (0, 1)").groupBy(F.col("toxic").cast("int")).count().collect())
+    odds = counts[1] / counts[0] if len(counts) == 2 else None
+    return fit(sample["text"], sample["toxic"].to_numpy() == 1, odds=odds)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
