@@ -113,9 +113,12 @@ def randomness(token: Column, alphabet: Column) -> Column:
 
 
 def _thresholds(tokens: DataFrame, false_share: float) -> dict[int, int]:
-    """Lowest p-value bin of each class of tokens above which few are ordinary."""
+    """Lowest p-value bin of each class of tokens above which few are ordinary.
+
+    A token counts once however often it occurs, since its copies share one p-value.
+    """
     counts: dict[int, list[int]] = {}
-    for row in tokens.groupBy("kind", "bin").count().collect():  # classes and bins are few, whatever the corpus
+    for row in tokens.select("kind", "bin", "hash").distinct().groupBy("kind", "bin").count().collect():  # classes and bins are few, whatever the corpus
         counts.setdefault(row.kind, [0] * _BINS)[row.bin] = row["count"]
     out = {}
     for kind, bins in counts.items():
@@ -166,6 +169,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
                 # tokens of one alphabet and about the same length are judged together
                 (F.length(t["alphabet"]) * 100 + F.floor(F.log2(F.length(t["value"])))).alias("kind"),
                 F.least(F.floor(randomness(t["value"], t["alphabet"]) * _BINS), F.lit(_BINS - 1)).cast("int").alias("bin"),
+                F.xxhash64(t["value"]).alias("hash"),
             ),
         ),
     )
