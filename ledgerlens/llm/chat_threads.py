@@ -2,7 +2,8 @@
 
 A reply repeats what it answers behind ``>`` marks, one more for each level.
 Its once-quoted passages are hashed in a normal form and joined to the messages
-that wrote them; of several matches the one fewest messages share decides.
+that wrote them, together with all deeper levels that both sides hold. The longest
+match decides, and of equally long ones the one fewest messages share.
 Following the links back gives each message its conversation and its turn, and
 the quotes are dropped.
 """
@@ -38,16 +39,28 @@ def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def _passages(own: Column, behind: Column) -> Column:
-    """Hashes by which a message is known: with what it quotes, alone, and by each of its lines."""
-    whole = _normal(own)
+def _levels(lines: Column, first: int) -> Column:
+    """Text of each level from ``first`` to the deepest, in normal form."""
+    deepest = F.greatest(F.array_max(F.transform(lines, lambda x: x["level"])), F.lit(first))
+    return F.transform(F.sequence(F.lit(first), deepest), lambda n: _normal(_at_level(lines, lambda level: level == n)))
+
+
+def _passages(levels: Column, own: Column) -> Column:
+    """Hashes by which a message is known, the most telling with the lowest rank.
+
+    They are those of its text with each number of levels behind it, and of each
+    of its lines. One more tells that nothing is quoted behind the last level.
+    """
     lines = F.filter(F.transform(F.split(own, "\n", -1), _normal), lambda x: x != "")
     known = F.concat(
-        F.array(F.struct(F.lit(0).alias("rank"), F.xxhash64(F.lit(0), whole, _normal(behind)).alias("passage"))),
-        F.array(F.struct(F.lit(1).alias("rank"), F.xxhash64(F.lit(1), whole).alias("passage"))),
-        F.transform(lines, lambda x: F.struct(F.lit(2).alias("rank"), F.xxhash64(F.lit(2), x).alias("passage"))),
+        F.array(F.struct((-2 * F.size(levels) - 1).alias("rank"), F.xxhash64(F.lit(0), levels).alias("passage"))),
+        F.transform(
+            F.sequence(F.lit(1), F.size(levels)),
+            lambda n: F.struct((-2 * n).alias("rank"), F.xxhash64(F.lit(1), F.slice(levels, F.lit(1), n)).alias("passage")),
+        ),
+        F.transform(lines, lambda x: F.struct(F.lit(0).alias("rank"), F.xxhash64(F.lit(2), x).alias("passage"))),
     )
-    return F.when(whole != "", F.array_distinct(known)).otherwise(F.array().cast("array<struct<rank:int,passage:bigint>>"))
+    return F.when(levels[0] != "", F.array_distinct(known)).otherwise(F.array().cast("array<struct<rank:int,passage:bigint>>"))
 
 
 def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: str = "sent", text_col: str = "text") -> DataFrame:
@@ -60,8 +73,9 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: s
     these names. Sorting by conversation, turn and id gives the reply order.
 
     A parent was sent before its reply, or has a smaller id if the times are
-    equal. Of messages with the same wording the first sent is taken as the one
-    quoted. Null times come first. A null or empty text starts a conversation
+    equal. Of messages with the same wording the one that quotes the same as the
+    reply does behind it, over the most levels, is taken as the one quoted, and
+    the first sent if all levels are equal. Null times come first. A null or empty text starts a conversation
     of its own, as does a message whose quotes match nothing. Ids must differ;
     repeated rows with one id are one message and all come back.
     """
@@ -70,14 +84,19 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: s
         F.struct(F.col(sent_col).alias("sent"), F.col(id_col).cast("long").alias("id")).alias("place"),
         quoted_lines(F.col(text_col).cast("string")).alias("lines"),
     )
-    own, quoted = _at_level(F.col("lines"), lambda n: n == 0), _at_level(F.col("lines"), lambda n: n == 1)
-    behind, behind_quoted = _at_level(F.col("lines"), lambda n: n == 1), _at_level(F.col("lines"), lambda n: n == 2)
+    own = _at_level(F.col("lines"), lambda n: n == 0)
+
+    def known_by(first: int) -> DataFrame:
+        """Passages of each message (``first`` 0) or of the one it answers (1)."""
+        texts = packed.select("id", "place", _levels(F.col("lines"), first).alias("levels"), _at_level(F.col("lines"), lambda n: n == first).alias("own"))
+        return texts.select("id", "place", F.explode(_passages(F.col("levels"), F.col("own"))).alias("key")).select("id", "place", "key.*")
+
     written = (
-        packed.select("place", F.explode(_passages(own, behind)).alias("key")).select("place", "key.*")
+        known_by(0)
         .groupBy("rank", "passage").agg(F.count("*").alias("holders"), F.min("place").alias("first"))
     )
     answers = (
-        packed.select("id", "place", F.explode(_passages(quoted, behind_quoted)).alias("key")).select("id", "place", "key.*")
+        known_by(1)
         .join(cut_lineage(written), ["rank", "passage"])
         .where("first < place")
         .groupBy("id").agg(F.min(F.struct("rank", "holders", "first")).alias("best"))
