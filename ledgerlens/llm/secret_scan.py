@@ -39,6 +39,8 @@ ENCODINGS = {
     "base64_url": _UPPER + _LOWER + _DIGITS + "-_",
 }
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+#: Parts of a token that no encoding holds whole: it is split at the characters outside each of these alphabets.
+PARTS = (r"[A-Za-z0-9]{20,}", r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}")
 _BINS = 20
 _SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
@@ -76,6 +78,39 @@ def alphabet_of(token: Column) -> Column:
     return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), found)
 
 
+def _in_one_encoding(tokens: Column) -> Column:
+    """The tokens, those with characters of both forms of base64 replaced by their parts, which may overlap."""
+
+    def parts(token: Column) -> Column:
+        found = [
+            F.transform(
+                matches(token["value"], pattern),
+                lambda s: F.struct((token["start"] + s["start"]).alias("start"), (token["start"] + s["end"]).alias("end"), s["value"].alias("value")),
+            )
+            for pattern in PARTS
+        ]
+        return F.array_distinct(F.concat(*found))
+
+    mixed = lambda t: t["value"].rlike("[+/]") & t["value"].rlike("[_-]")
+    return F.flatten(F.transform(tokens, lambda t: F.when(mixed(t), parts(t)).otherwise(F.array(t))))
+
+
+def _joined(spans: Column) -> Column:
+    """Overlapping spans as one, so that no part of a secret is left out."""
+    kind = "array<struct<start:bigint,end:bigint>>"
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        own = F.struct(span["start"].alias("start"), span["end"].alias("end"))
+        return (
+            F.when(span["start"] < last["end"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer)))
+            .otherwise(F.concat(done, F.array(own))).cast(kind)
+        )
+
+    return F.aggregate(F.sort_array(spans), F.array().cast(kind), add)
+
+
 def _upper_tail(z: Column) -> Column:
     """Chance of a standard normal value above z, to about three digits."""
     return 1 / (1 + F.exp(F.least(0.07056 * z * z * z + 1.5976 * z, F.lit(500.0))))
@@ -140,7 +175,9 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
     ``password`` with a value of 12 characters or more, ``access`` an access key
     id of 18, ``hex`` a run of 16 hexadecimal digits, and ``random`` any other
     token of 20 characters that looks random; at most about ``false_share`` of
-    those are ordinary. Positions count characters, end exclusive. A null or
+    those are ordinary. A token that no encoding holds whole, such as a path with
+    hyphens, is tested in parts of 20 characters or more; parts that overlap and
+    look random are one secret. Positions count characters, end exclusive. A null or
     empty text has no secrets. Repeated rows are kept; other columns ignored.
     """
     text = F.col("text")
@@ -157,7 +194,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
         _if_any(text.rlike(TOKEN), matches(text, TOKEN)).alias("tokens"),
     )
     coded = F.filter(
-        F.transform("tokens", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"), alphabet_of(t["value"]).alias("alphabet"))),
+        F.transform(_in_one_encoding(F.col("tokens")), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"), alphabet_of(t["value"]).alias("alphabet"))),
         lambda t: t["alphabet"].isNotNull(),
     )
     tested = found.withColumn("tokens", coded).withColumn(
@@ -186,7 +223,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
         random = F.filter("tokens", lambda t: F.coalesce(t["bin"] >= table[t["kind"]], passes))
     else:
         random = F.filter("tokens", lambda t: passes)
-    return slim.select(F.col("id").alias(id_col), F.sort_array(F.concat("known", strip(random, 3))).alias("secrets"))
+    return slim.select(F.col("id").alias(id_col), F.sort_array(F.concat("known", strip(_joined(random), 3))).alias("secrets"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
