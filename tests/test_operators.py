@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.quantiles import exact_quantiles, quantiles_of_large_groups
-from ledgerlens.operators.sequence import sequence
+from ledgerlens.operators.sequence import number_blocks, sequence
 from ledgerlens.plans.metrics import auc_logloss_of, gain_curve_of, leaderboard_of, ordered_split_of, random_split_of
 
 
@@ -52,6 +52,30 @@ def test_sequence_without_groups_numbers_globally(spark):
     assert got == sorted((499 - i, i + 1, 500) for i in range(500))
 
 
+def test_sequence_takes_any_column_names_and_ties_and_one_large_group(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, "a", "a", "a", "a", "b"]), rng.choice([None, 1.5, float("nan"), -2.0]), i, i % 3, 1)
+            for i in range(400)]
+    columns = ["part", "group", "row.id", "block", "position"]
+    df = spark.createDataFrame(rows, "part string, `group` double, `row.id` bigint, block int, position int")
+    out = sequence(df, ["part"], [("group", False), ("row.id", True)], lag=["row.id"], cumsum=["block"], num_partitions=9)
+    assert out.columns == [*columns, "seq_rn", "seq_n", "lag_row.id", "cum_block"]
+    got = {r[2]: tuple(r[5:]) for r in out.collect()}
+    rank = {None: 3, 1.5: 1, -2.0: 2}
+    for part in (None, "a", "b"):
+        own = sorted((r for r in rows if r[0] == part), key=lambda r: (rank.get(r[1], 0), r[2]))
+        total = 0
+        for i, r in enumerate(own):
+            total += r[3]
+            assert got[r[2]] == (i + 1, len(own), own[i - 1][2] if i else None, total)
+
+
+def test_sequence_moves_rows_once(spark, capsys):
+    rows = spark.range(1000).withColumn("g", F.col("id") % 2)
+    number_blocks(rows, ["g"], [("id", True)], lag=["id"], cumsum=["id"], num_partitions=5).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_exact_quantiles_interpolate_like_numpy(spark):
     rng = np.random.default_rng(5)
     rows = [("hot", float(v)) for v in rng.normal(size=501)]
