@@ -15,9 +15,8 @@
 The last two emit only the customers that a batch changed and merge them by
 key into a table of the feature store, which holds one row per customer after
 every batch. A batch carries its customers' whole rows, so merging a replayed
-batch again changes nothing. Each merge writes the table anew, so by default
-one batch takes all files that wait; earlier versions stay for readers that
-still hold them.
+batch again changes nothing. A merge rewrites only the parts of the table that
+hold a changed customer. By default one batch takes all files that wait.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.columns import nan_to_null, parse_iso_date
 from ledgerlens.schema import DATE, KEY, MEASURES, SEQ, statements_schema
-from ledgerlens.sources.store import find_table, write_store
+from ledgerlens.sources.store import merge_into
 
 LATEST = "latest_statement"
 FEATURES = "statement_features"
@@ -71,19 +70,9 @@ def ingest_stream(
     _run(q2)
 
 
-def merge_by_customer(current: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """``current`` with the rows of ``changed`` in place of those of the same customers."""
-    if current is None:
-        return changed
-    both = current.withColumn("_new", F.lit(0)).unionByName(changed.withColumn("_new", F.lit(1)))
-    row = F.struct(*[c for c in changed.columns if c != KEY])
-    return both.groupBy(KEY).agg(F.max_by(row, "_new").alias("row")).select(KEY, "row.*")
-
-
 def _merge_stream(changes: DataFrame, root: str, table: str, checkpoint: str) -> None:
     def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        write_store(spark, root, {table: merge_by_customer(find_table(spark, root, table), changed)})
+        merge_into(changed.sparkSession, root, table, changed)
 
     _run(changes.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

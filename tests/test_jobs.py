@@ -21,7 +21,7 @@ from ledgerlens.plans.recipes import GAP, full_feature_table, ratio_lists, recip
 from ledgerlens.schema import DATE, KEY, MEASURES, SEQ
 from ledgerlens.sources.feather import export_feather, read_feather
 from ledgerlens.sources.statements import clean_statements, quarantine_rows
-from ledgerlens.sources.store import read_table, write_store
+from ledgerlens.sources.store import merge_into, read_table, write_store
 
 
 def test_ingest_law_on_odd_rows(spark, odd):
@@ -99,13 +99,39 @@ def test_feather_export_round_trip(spark):
     assert not glob.glob(f"{root}/export/data/.*")
 
 
+def _stored_files(root):
+    return set(glob.glob(f"{root}/**/*.parquet", recursive=True))
+
+
 def test_feature_store_rerun_replaces_tables(spark):
     root = tempfile.mkdtemp(prefix="store-test-") + "/store"
-    first = write_store(spark, root, {"t": spark.range(0, 5)}).collect()
+    first = write_store(spark, root, {"t": spark.range(0, 5)}, "id").collect()
     assert first[0]["row_count"] == 5
-    write_store(spark, root, {"t": spark.range(0, 3), "u": spark.range(0, 2)})
-    assert read_table(spark, root, "t").count() == 3
+    write_store(spark, root, {"t": spark.range(0, 3), "u": spark.range(0, 2)}, "id")
+    assert sorted(r["id"] for r in read_table(spark, root, "t").collect()) == [0, 1, 2]
     assert read_table(spark, root, "u").count() == 2
+    for rows in (0, 0, 4):
+        write_store(spark, root, {"t": spark.range(0, rows)}, "id")
+        assert read_table(spark, root, "t").count() == rows
+    assert read_table(spark, root, "t").columns == ["id"]
+
+
+def test_store_writes_only_parts_that_change(spark):
+    root = tempfile.mkdtemp(prefix="store-test-") + "/store"
+    table = spark.range(0, 1000).select(F.col("id").cast("string").alias(KEY), (F.col("id") / 7).alias("x"), F.lit(None).cast("int").alias("y"))
+    write_store(spark, root, {"t": table})
+    before = _stored_files(root)
+    write_store(spark, root, {"t": table.repartition(7)})
+    assert _stored_files(root) == before
+
+    changed = spark.createDataFrame([("17", None, 3)], table.schema)
+    merge_into(spark, root, "t", changed)
+    new = _stored_files(root) - before
+    assert len([f for f in new if "/_builds/" not in f]) == 1
+    expected = {r[KEY]: tuple(r) for r in table.collect()} | {"17": ("17", None, 3)}
+    assert {r[KEY]: tuple(r) for r in read_table(spark, root, "t").collect()} == expected
+    merge_into(spark, root, "t", spark.createDataFrame([("new", 1.0, 1)], table.schema))
+    assert read_table(spark, root, "t").count() == 1001
 
 
 def test_tree_attributions_add_up_to_the_margin(spark):
