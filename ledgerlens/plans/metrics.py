@@ -8,7 +8,7 @@ by run alone would put it on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sequence import sequence
@@ -209,11 +209,16 @@ SELECT customer_ID, CASE WHEN i <= floor(0.7 * n) THEN 'train' ELSE 'validation'
 """
 
 
+def shuffled(key: Column, seed: int = 42) -> Column:
+    """Sorts keys in a random order that depends only on the keys and the seed."""
+    return F.md5(F.concat(F.lit(str(seed)), key))
+
+
 def random_split_of(customers: DataFrame, seed: int = 42, validation_share: float = 0.2) -> DataFrame:
     """Seeded split by the MD5 digest of seed text plus key: the first
     ceil(share * n) customers in digest order validate. Independent of
     partitioning."""
-    keyed = customers.select(KEY, F.md5(F.concat(F.lit(str(seed)), F.col(KEY))).alias("_digest"))
+    keyed = customers.select(KEY, shuffled(F.col(KEY), seed).alias("_digest"))
     seq = sequence(keyed, [], [("_digest", True), (KEY, True)])
     cut = F.ceil(F.col("seq_n") * F.lit(validation_share))
     split = F.when(F.col("seq_rn") <= cut, "validation").otherwise("train")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.common import raw_train
 from ledgerlens.plans.dates import paymonth_gap_table
 from ledgerlens.plans.keys import AFTER_PAY_LEFT, AFTER_PAY_RIGHT
+from ledgerlens.plans.models import attribution_sums
 from ledgerlens.plans.recipes import GAP, full_feature_table, ratio_lists, recipe_lists
 from ledgerlens.schema import DATE, KEY, MEASURES, SEQ
 from ledgerlens.sources.feather import export_feather, read_feather
@@ -151,10 +152,11 @@ def test_tree_attributions_add_up_to_the_margin(spark):
     model.write().save(path)
     ensemble = trees.load_ensemble(spark, path)
     phi = trees.tree_shap(ensemble, x)
-    margin = trees.margins(ensemble, x)
+    margin = np.array([r[0] for r in model.transform(data).select(vector_to_array("rawPrediction")[1]).collect()])
     assert np.allclose(phi.sum(axis=1) + trees.expected_value(ensemble), margin, atol=1e-9)
-    raw = np.array([r[0] for r in model.transform(data).select(vector_to_array("rawPrediction")[1]).collect()])
-    assert np.allclose(raw, margin, atol=1e-9)
+    sums = attribution_sums(spark, path, data.repartition(3)).collect()
+    assert len(sums) == 3 * 4 and sum(r["rows"] for r in sums) == 4 * 300
+    assert np.allclose([sum(r["total"] for r in sums if r["feature_index"] == i) for i in range(4)], np.abs(phi).sum(axis=0))
     counts = trees.split_counts(ensemble, 4)
     assert counts.sum() == sum(int((t.left >= 0).sum()) for t in ensemble)
     assert np.allclose(phi[:, counts == 0], 0.0)
