@@ -4,10 +4,11 @@ column profiles and feature correlation."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,28 +16,37 @@ from ledgerlens.functions.columns import as_text, nan_to_null
 from ledgerlens.operators.hot import MIN_HOT_ROWS
 from ledgerlens.operators.panel import to_long
 from ledgerlens.operators.quantiles import exact_quantiles
-from ledgerlens.plans.common import labels, test_panel, train_panel
+from ledgerlens.plans.common import labels, raw_train, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, long_cte, statements_cte
 from ledgerlens.plans.summaries import NUMERIC_SUMMARY_SQL, numeric_summary_table
 from ledgerlens.schema import CAT12, DATE, KEY, LABEL, MEASURES, SEQ, TEXT_CODES
-from ledgerlens.workspace import run_folder
+from ledgerlens.sources.statements import valid_date_rows
+from ledgerlens.workspace import cut_lineage, run_folder
 
 
-def null_ratios(panel: DataFrame, columns: list[str]) -> DataFrame:
-    """Null (or NaN) count and ratio of each column, in one partially
-    aggregated pass; the one-row result is unpivoted to one row per column."""
-    def missing(c: str):
+def null_ratios(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Null (or NaN) count and ratio of each column over the valid statements
+    of ``raw``, one row per column. Each row becomes a bitmap of its missing
+    values before repeated statements are removed, so only ids and bitmaps are
+    shuffled."""
+    def missing(c: str) -> Column:
         col = F.col(c)
-        if isinstance(panel.schema[c].dataType, (T.FloatType, T.DoubleType)):
-            col = nan_to_null(col)
-        return F.count_if(col.isNull()).alias(c)
-
-    counts = panel.agg(F.count(F.lit(1)).alias("_rows"), *[missing(c) for c in columns])
+        return (nan_to_null(col) if isinstance(raw.schema[c].dataType, (T.FloatType, T.DoubleType)) else col).isNull()
+
+    bits = {c: (f"_bits{i // 63}", i % 63) for i, c in enumerate(columns)}
+    words = {}
+    for c, (word, bit) in bits.items():
+        words.setdefault(word, []).append(F.when(missing(c), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
+    maps = valid_date_rows(raw).select(SEQ, *[reduce(Column.bitwiseOR, flags).alias(w) for w, flags in words.items()])
+    once = maps.groupBy(SEQ).agg(*[F.first(w).alias(w) for w in words])
+    counts = once.agg(F.count(F.lit(1)).alias("_rows"), *[
+        F.coalesce(F.sum(F.getbit(word, F.lit(bit)).cast("long")), F.lit(0)).alias(c) for c, (word, bit) in bits.items()
+    ])
     return counts.select(F.inline(F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"`{c}`").alias("null_count"),
-            (F.col(f"`{c}`") / F.col("_rows")).alias("null_ratio"),
+            F.try_divide(F.col(f"`{c}`"), F.col("_rows")).alias("null_ratio"),
         )
         for c in columns
     ])))
@@ -44,8 +54,8 @@ def null_ratios(panel: DataFrame, columns: list[str]) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing count and ratio of every measure over the statement panel."""
-    panel = train_panel(spark, data_dir)
-    return null_ratios(panel, [m for m in MEASURES if m in panel.columns])
+    raw = raw_train(spark, data_dir)
+    return null_ratios(raw, [m for m in MEASURES if m in raw.columns])
 
 
 NULL_PROFILE_SQL = f"""
@@ -57,11 +67,11 @@ GROUP BY column_name
 """
 
 
-def sparse_drop_list(panel: DataFrame, limit: float = 0.5) -> DataFrame:
-    """Null ratio of each numeric measure and whether it lies strictly above
-    ``limit``."""
-    nums = [m for m in MEASURES if m in panel.columns and m not in CAT12]
-    return null_ratios(panel, nums).select(
+def sparse_drop_list(raw: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Null ratio of each numeric measure over the valid statements of ``raw``
+    and whether it lies strictly above ``limit``."""
+    nums = [m for m in MEASURES if m in raw.columns and m not in CAT12]
+    return null_ratios(raw, nums).select(
         "column_name", "null_ratio", (F.col("null_ratio") > limit).alias("dropped")
     )
 
@@ -76,7 +86,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     missing, write both panels without them, and return the decisions."""
     train = train_panel(spark, data_dir)
     root = run_folder(spark, "drop_sparse_columns")
-    decisions = sparse_drop_list(train)
+    decisions = sparse_drop_list(raw_train(spark, data_dir))
     decisions.write.parquet(root + "/drop_list")
     decisions = spark.read.parquet(root + "/drop_list")
     drop = dropped_columns(decisions)
@@ -272,13 +282,16 @@ SELECT column_name, left(column_name, 1), statements, nulls, "distinct", NULL, N
 
 
 CORRELATION_STATS = ["mean", "min", "max", "first", "last"]
+#: Tasks among which sums of pairs are computed; more even out differences in speed.
+TASKS_PER_CORE = 2
 
 
 def _pair_sums(wide: DataFrame, blocks: list[list[str]]) -> DataFrame:
-    """Per partition and block of features, masked Gram sums of every pair
-    of features in the block (numpy), in one pass over the customers; the
-    shuffle carries blocks times pairs times partitions rows, never
-    customers. Values are shifted by about each feature's median first, which
+    """Masked Gram sums of every pair of features in a block, a feature with
+    itself included (numpy), in one pass over the rows. A task reads many
+    input partitions one after another and adds them up before it sends its
+    sums, so the shuffle grows with the cores of the cluster, not with the
+    data. Values are shifted by about each feature's median first, which
     keeps the one-pass sums numerically stable, also beside a far outlier."""
     names = [c for block in blocks for c in block]
     schema = T.StructType([
@@ -305,46 +318,148 @@ def _pair_sums(wide: DataFrame, blocks: list[list[str]]) -> DataFrame:
             if sums is None:
                 continue
             mm, xm, x2m, xx = sums
-            i, j = np.tril_indices(len(blocks[b]), -1)  # i > j: a is feature i (later), b is feature j
+            i, j = np.tril_indices(len(blocks[b]))  # i >= j: a is feature i (later), b is feature j
             yield pd.DataFrame({
                 "block": np.full(len(i), b, dtype="int32"), "i": i.astype("int32"), "j": j.astype("int32"),
                 "n": mm[i, j], "sa": xm[i, j], "sb": xm[j, i],
                 "saa": x2m[i, j], "sbb": x2m[j, i], "sab": xx[i, j],
             })
 
-    return wide.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in names]).mapInPandas(gram, schema)
-
-
-def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of summary features with the same statistic, as
-    a strict lower triangle (later column against earlier column)."""
-    panel = train_panel(spark, data_dir)
-    nums = [m for m in MEASURES if m in panel.columns and m not in CAT12]
-    wide = numeric_summary_table(panel, CORRELATION_STATS)
-    root = run_folder(spark, "feature_correlation")
-    wide.write.parquet(root + "/features")
-    wide = spark.read.parquet(root + "/features")
-    blocks = [[f"{c}_{s}" for c in nums] for s in CORRELATION_STATS]
-    sums = _pair_sums(wide, blocks).groupBy("block", "i", "j").agg(
+    tasks = wide.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
+    values = wide.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in names])
+    return values.coalesce(tasks).mapInPandas(gram, schema).groupBy("block", "i", "j").agg(
         *[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]]
     )
+
+
+def _correlation() -> Column:
+    """Pearson correlation of a pair from its sums; NULL for fewer than two rows or a constant."""
     n = F.col("n")
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
     tiny = 1e-12
     ok = (n >= 2) & (va > tiny * F.col("saa")) & (vb > tiny * F.col("sbb"))
-    stat_names = F.array(*[F.lit(s) for s in CORRELATION_STATS])
-    measure_names = F.array(*[F.lit(c) for c in nums])
-    stat = F.element_at(stat_names, F.col("block") + 1)
+    return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+
+
+def statistic_correlation(wide: DataFrame, measures: list[str], stats: list[str]) -> DataFrame:
+    """``(statistic, col_a, col_b, corr)`` for every two features
+    ``<measure>_<statistic>`` of one statistic, the later column first."""
+    sums = _pair_sums(wide, [[f"{c}_{s}" for c in measures] for s in stats]).where("i > j")
+    stat = F.element_at(F.array(*[F.lit(s) for s in stats]), F.col("block") + 1)
+    measure = F.array(*[F.lit(c) for c in measures])
     return sums.select(
         stat.alias("statistic"),
-        F.concat_ws("_", F.element_at(measure_names, F.col("i") + 1), stat).alias("col_a"),
-        F.concat_ws("_", F.element_at(measure_names, F.col("j") + 1), stat).alias("col_b"),
-        F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb)))).alias("corr"),
+        F.concat_ws("_", F.element_at(measure, F.col("i") + 1), stat).alias("col_a"),
+        F.concat_ws("_", F.element_at(measure, F.col("j") + 1), stat).alias("col_b"),
+        _correlation().alias("corr"),
+    )
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of summary features with the same statistic, as
+    a strict lower triangle (later column against earlier column)."""
+    panel = train_panel(spark, data_dir)
+    nums = [m for m in MEASURES if m in panel.columns and m not in CAT12]
+    wide = _stored(numeric_summary_table(panel, CORRELATION_STATS), run_folder(spark, "feature_correlation") + "/features")
+    return statistic_correlation(wide, nums, CORRELATION_STATS)
+
+
+#: Families profiled together, beside each family alone.
+FAMILY_PAIRS = [("S", "B"), ("B", "D")]
+
+
+def _families_meet(a: Column, b: Column) -> Column:
+    pairs = [(a == x) & (b == y) | (a == y) & (b == x) for x, y in FAMILY_PAIRS]
+    return reduce(Column.__or__, pairs, a == b)
+
+
+def family_pairs(panel: DataFrame, measures: list[str]) -> DataFrame:
+    """How any two measures of families profiled together correlate, and how
+    their missing values do."""
+    sums = cut_lineage(_pair_sums(panel, [measures]))
+    names = F.array(*[F.lit(c) for c in measures])
+    present = sums.where("i = j").select(F.col("i").alias("k"), F.col("n").alias("present"))
+    of_a, of_b = (present.select(F.col("k").alias(k), F.col("present").alias(f"n{k}")) for k in ("i", "j"))
+    pairs = sums.where("i > j").join(F.broadcast(of_a), "i").join(F.broadcast(of_b), "j").withColumns({
+        "col_a": F.element_at(names, F.col("i") + 1), "col_b": F.element_at(names, F.col("j") + 1), "all": F.lit(panel.count()),
+    })
+    # Presence correlates as absence does. Counts are whole numbers, so a constant gives exactly 0.
+    cov = F.col("n") * F.col("all") - F.col("ni") * F.col("nj")
+    spread = [F.col(c) * (F.col("all") - F.col(c)) for c in ("ni", "nj")]
+    return pairs.where(_families_meet(F.left("col_a", F.lit(1)), F.left("col_b", F.lit(1)))).select(
+        "col_a", "col_b", F.col("n").cast("long").alias("both"), _correlation().alias("corr"),
+        F.when((spread[0] > 0) & (spread[1] > 0), cov / F.sqrt(spread[0]) / F.sqrt(spread[1])).alias("null_corr"),
+    )
+
+
+def family_pair_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of values and of missing values within column families, of
+    spend with balance and of balance with delinquency."""
+    panel = _stored(train_panel(spark, data_dir), run_folder(spark, "family_pair_profile") + "/statements")
+    return family_pairs(panel, [m for m in MEASURES if m in panel.columns and m not in CAT12])
+
+
+FAMILY_PAIR_PROFILE_SQL = f"""
+WITH {statements_cte('train_statements')},
+{long_cte(NUMERIC_NOT_CAT12)},
+v AS (SELECT statement_id, column_name, value, list_position({NUMERIC_NOT_CAT12}, column_name) AS k, left(column_name, 1) AS f FROM lng),
+p AS (SELECT a.column_name AS col_a, b.column_name AS col_b,
+             CASE WHEN b.value IS NOT NULL THEN a.value END AS x, CASE WHEN a.value IS NOT NULL THEN b.value END AS y,
+             CAST(a.value IS NULL AS INT) AS m, CAST(b.value IS NULL AS INT) AS o
+      FROM v a JOIN v b ON a.statement_id = b.statement_id AND a.k > b.k
+       AND (a.f = b.f OR least(a.f, b.f) || greatest(a.f, b.f) IN ('BS', 'BD')))
+SELECT col_a, col_b, count(x) AS both,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS corr,
+       CASE WHEN min(m) < max(m) AND min(o) < max(o) THEN corr(m, o) END AS null_corr
+FROM p GROUP BY col_a, col_b
+"""
+
+
+def histograms(panel: DataFrame, measures: list[str], bins: int = 50) -> DataFrame:
+    """Equally wide bins from the smallest to the largest finite value of each
+    measure, empty ones included, with the statements in each."""
+    long = to_long(panel, [], measures).where(F.abs("value") < float("inf"))
+    ends = cut_lineage(long.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
+
+    def lower(i: Column) -> Column:
+        return F.col("lo") + (i * (F.col("hi") - F.col("lo"))) / bins
+
+    # Rounding may put a value one bin off its edges.
+    near = F.floor((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins)
+    near = F.least(F.greatest(near, F.lit(0)), F.lit(bins - 1))
+    fitting = F.when((near < bins - 1) & (F.col("value") >= lower(near + 1)), near + 1).when(F.col("value") < lower(near), near - 1).otherwise(near)
+    placed = F.when(F.col("lo") == F.col("hi"), F.lit(0)).otherwise(fitting)
+    # One row per measure: at most as many as the table has columns.
+    counts = long.join(F.broadcast(ends), "column_name").groupBy("column_name", placed.cast("int").alias("bin")).count()
+    last = F.when(F.col("lo") == F.col("hi"), F.lit(0)).otherwise(F.lit(bins - 1))
+    edges = ends.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
+    return edges.join(counts, ["column_name", "bin"], "left").select(
+        "column_name", "bin", lower(F.col("bin")).alias("lower"), F.coalesce("count", F.lit(0)).alias("count")
     )
 
 
+def measure_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of every numeric measure over all statements."""
+    panel = _stored(train_panel(spark, data_dir), run_folder(spark, "measure_histogram") + "/statements")
+    return histograms(panel, [m for m in MEASURES if m in panel.columns and m not in CAT12])
+
+
+MEASURE_HISTOGRAM_SQL = f"""
+WITH {statements_cte('train_statements')},
+{long_cte(NUMERIC_NOT_CAT12)},
+v AS (SELECT column_name, value FROM lng WHERE isfinite(value)),
+e AS (SELECT column_name, min(value) AS lo, max(value) AS hi FROM v GROUP BY column_name),
+b AS (SELECT column_name, bin, lo + (bin * (hi - lo)) / 50 AS lower
+      FROM e, range(50) AS r(bin) WHERE lo < hi OR bin = 0),
+placed AS (SELECT v.column_name, max(b.bin) AS bin FROM (SELECT *, row_number() OVER () AS id FROM v) v
+           JOIN b ON v.column_name = b.column_name AND b.lower <= v.value GROUP BY v.column_name, v.id)
+SELECT b.column_name, CAST(b.bin AS INT) AS bin, b.lower, count(p.bin) AS count
+FROM b LEFT JOIN placed p ON b.column_name = p.column_name AND b.bin = p.bin GROUP BY ALL
+"""
+
+
 def head_sample(spark: SparkSession, data_dir: str, n: int = 26000) -> DataFrame:
     """The first ``n`` statements by customer, date and id (a top-k: each
     partition keeps its best ``n`` before the merge)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import divide
@@ -329,8 +329,10 @@ FROM s
 
 
 def latest_statement_table(panel: DataFrame) -> DataFrame:
-    """Each customer's whole last statement in long form, NULLs kept."""
-    latest = with_order(panel).where(F.col(FROM_END) == 1)
+    """Each customer's whole last statement in long form, NULLs kept. Every
+    task keeps its last statement of a customer before any are shuffled."""
+    newest_first = Window.partitionBy(KEY).orderBy(F.col(DATE).desc_nulls_last(), F.col(SEQ).desc_nulls_last())
+    latest = panel.withColumn("_newest", F.row_number().over(newest_first)).where(F.col("_newest") == 1)
     return to_long(latest, [KEY, DATE, SEQ], [m for m in MEASURES if m in panel.columns])
 
 

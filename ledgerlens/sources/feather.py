@@ -18,9 +18,10 @@ import pyarrow.fs as pafs
 import pyarrow.ipc as ipc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.workspace import cut_lineage
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType(), False),
     T.StructField("row_count", T.LongType(), False),
@@ -62,29 +63,53 @@ def export_feather(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(manifest_path)
 
 
+#: Record batches that a reading task takes, where there are more of them than shuffle partitions.
+BATCHES_PER_TASK = 16
+
+
+def _open(path: str):
+    fs, local = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    return fs.open_input_file(local)
+
+
+def list_batches(files_dir: str, manifest: DataFrame) -> DataFrame:
+    """``(file_name, batch)`` for every record batch, from the files' footers."""
+    base = files_dir.rstrip("/")
+
+    def read_footers(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            for name in table.column(0).to_pylist():
+                with _open(f"{base}/{name}") as handle:
+                    count = ipc.open_file(handle).num_record_batches
+                yield pa.RecordBatch.from_pydict({"file_name": [name] * count, "batch": pa.array(range(count), pa.int32())})
+
+    return manifest.select("file_name").mapInArrow(read_footers, "file_name string, batch int")
+
+
 def read_feather(spark: SparkSession, files_dir: str, manifest: DataFrame, schema: T.StructType) -> DataFrame:
-    """Read Arrow IPC files in parallel, one file per task, with a declared
-    schema. ``manifest`` lists the files in a ``file_name`` column (as
-    ``export_feather`` returns it); the list stays a DataFrame, so no file
-    list passes through the driver."""
+    """Read Arrow IPC files with a declared schema. Their record batches are
+    dealt among the tasks, so one large file is read by many. ``manifest``
+    lists the files in a ``file_name`` column (as ``export_feather`` returns
+    it); neither it nor the list of batches passes through the driver."""
     base = files_dir.rstrip("/")
     target = pa.schema([(f.name, _arrow_type(f.dataType), True) for f in schema.fields])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for name in b.column(0).to_pylist():
-                path = f"{base}/{name}"
-                fs, local = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-                with fs.open_input_file(local) as handle:
+    def read(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            wanted: dict[str, list[int]] = {}
+            for name, i in zip(table.column(0).to_pylist(), table.column(1).to_pylist()):
+                wanted.setdefault(name, []).append(i)
+            for name, batches in wanted.items():
+                with _open(f"{base}/{name}") as handle:
                     reader = ipc.open_file(handle)
-                    for i in range(reader.num_record_batches):
+                    for i in batches:
                         batch = reader.get_batch(i)
-                        yield pa.RecordBatch.from_arrays(
-                            [batch.column(f.name).cast(f.type) for f in target], schema=target
-                        )
+                        yield pa.RecordBatch.from_arrays([batch.column(f.name).cast(f.type) for f in target], schema=target)
 
-    files = manifest.select("file_name").repartition(F.col("file_name"))
-    return files.mapInArrow(read, schema)
+    batches = cut_lineage(list_batches(files_dir, manifest))
+    count = batches.count()
+    tasks = min(count, max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // BATCHES_PER_TASK))
+    return batches.repartition(max(tasks, 1), "file_name", "batch").mapInArrow(read, schema)
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:

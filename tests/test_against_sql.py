@@ -53,6 +53,8 @@ CASES = [
     (profiling.category_by_label, profiling.CATEGORY_BY_LABEL_SQL, ["column_name", "value", "target"]),
     (profiling.monthly_class_profile, profiling.MONTHLY_CLASS_PROFILE_SQL, ["target", "month", "column_name"]),
     (profiling.table_profile, profiling.TABLE_PROFILE_SQL, ["column_name"]),
+    (profiling.measure_histogram, profiling.MEASURE_HISTOGRAM_SQL, ["column_name", "bin"]),
+    (profiling.family_pair_profile, profiling.FAMILY_PAIR_PROFILE_SQL, ["col_a", "col_b"]),
     (profiling.head_sample, profiling.HEAD_SAMPLE_SQL, ["statement_id"]),
     (metrics.gain_curve, metrics.GAIN_CURVE_SQL, ["run_id", "customer_ID"]),
     (metrics.run_leaderboard, metrics.RUN_LEADERBOARD_SQL, ["run_id"]),

@@ -19,6 +19,7 @@ from ledgerlens.plans.dates import paymonth_gap_table
 from ledgerlens.plans.keys import AFTER_PAY_LEFT, AFTER_PAY_RIGHT
 from ledgerlens.plans.models import attribution_sums
 from ledgerlens.plans.recipes import GAP, full_feature_table, ratio_lists, recipe_lists
+from ledgerlens.plans.summaries import latest_statement
 from ledgerlens.schema import DATE, KEY, MEASURES, SEQ
 from ledgerlens.sources.feather import export_feather, read_feather
 from ledgerlens.sources.statements import clean_statements, quarantine_rows
@@ -100,6 +101,22 @@ def test_feather_export_round_trip(spark):
     assert not glob.glob(f"{root}/export/data/.*")
 
 
+def test_one_large_arrow_file_is_read_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="feather-test-")
+    df = spark.range(0, 60_000).coalesce(1)
+    manifest = export_feather(df, root + "/export")
+    assert manifest.count() == 1
+    back = read_feather(spark, root + "/export/data", manifest, df.schema)
+    tasks = back.groupBy(F.spark_partition_id()).agg(F.sum("id").alias("total")).collect()
+    assert len(tasks) > 2 and sum(r["total"] for r in tasks) == 60_000 * 59_999 // 2
+
+
+def test_latest_statement_keeps_one_row_a_task_before_the_shuffle(spark, sf0001, capsys):
+    latest_statement(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("WindowGroupLimit [customer_ID") < plan.index("Exchange hashpartitioning(customer_ID") < plan.rindex("WindowGroupLimit [customer_ID")
+
+
 def _stored_files(root):
     return set(glob.glob(f"{root}/**/*.parquet", recursive=True))
 
