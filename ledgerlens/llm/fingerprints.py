@@ -1,15 +1,19 @@
 """Document fingerprints from improbable features.
 
-Every window of 32 bytes has an entropy, here the collision entropy: the number
-of equal byte pairs in it. Windows are ranked by how rare their entropy is in
-the whole corpus, and those that are the rarest of their neighbourhood become
-features. Features fill a chain of Bloom filters in text order, a new filter
-for every 64. Texts that share passages share features, and so filter bits,
-wherever the passages stand.
+Every window of bytes has an entropy, here the collision entropy: the number of
+equal byte pairs in it. Windows are ranked by how rare their entropy is in the
+whole corpus, and those that are the rarest of their neighbourhood become
+features. Short texts have small windows, long ones large windows, and texts in
+between both, so that an edit which changes the length keeps common features.
+Features fill a chain of Bloom filters in text order, a new filter for every 64.
+Texts that share passages share features, and so filter bits, wherever the
+passages stand.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -18,87 +22,117 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import byte_values, mix, pieces, windows
 
-WINDOW = 32
-PAIRS = WINDOW * (WINDOW - 1) // 2
-NEIGHBOURS = 64
-#: Neighbourhoods a window must lead to be a feature.
-VOTES = 16
+
+class Scale(NamedTuple):
+    """Windows of one size, and the texts, by bytes, that have them."""
+
+    window: int
+    neighbours: int
+    #: Neighbourhoods a window must lead to be a feature.
+    votes: int
+    shortest: int
+    longest: int
+
+    @property
+    def pairs(self) -> int:
+        return self.window * (self.window - 1) // 2
+
+    @property
+    def gap(self) -> bytes:
+        return bytes(self.neighbours + self.window)
+
+
+SCALES = (Scale(8, 8, 2, 8, 256), Scale(32, 64, 16, 64, 1 << 62))
 FEATURES_PER_FILTER = 64
 FILTER_BITS = 1024
 BITS_PER_FEATURE = 4
 _PIECE_BYTES = 1 << 20
-_GAP = bytes(NEIGHBOURS + WINDOW)
 _LAST = (1 << 63) - 1
 
 
-def equal_pairs(data: np.ndarray) -> np.ndarray:
+def equal_pairs(data: np.ndarray, window: int) -> np.ndarray:
     """Number of equal byte pairs in the window from each position on."""
-    out = np.empty(max(len(data) - WINDOW + 1, 0), np.int32)
+    out = np.empty(max(len(data) - window + 1, 0), np.int32)
     step = 1 << 16
     for begin in range(0, len(out), step):
-        part = data[begin : begin + step + WINDOW - 1]
+        part = data[begin : begin + step + window - 1]
         ahead, behind = np.zeros(len(part), np.uint8), np.zeros(len(part), np.uint8)
-        for lag in range(1, WINDOW):
+        for lag in range(1, window):
             same = part[:-lag] == part[lag:]
             ahead[:-lag] += same
             behind[lag:] += same
         # sliding on by one byte loses its pairs ahead and gains the new byte's pairs behind
-        first = int(sum((part[:WINDOW][:-lag] == part[:WINDOW][lag:]).sum() for lag in range(1, WINDOW)))
-        count = len(part) - WINDOW + 1
-        change = behind[WINDOW:].astype(np.int32) - ahead[: count - 1]
+        first = int(sum((part[:window][:-lag] == part[:window][lag:]).sum() for lag in range(1, window)))
+        count = len(part) - window + 1
+        change = behind[window:].astype(np.int32) - ahead[: count - 1]
         out[begin : begin + count] = np.concatenate(([first], first + np.cumsum(change)))
     return out
 
 
-def _laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one buffer with gaps, where each begins, and how many windows it has."""
-    sizes = np.array([len(t) for t in texts], np.int64)
-    begins = np.cumsum(sizes + len(_GAP)) - sizes - len(_GAP)
-    return np.frombuffer(_GAP.join([*texts, b""]), np.uint8), begins, np.maximum(sizes - WINDOW + 1, 0)
+def _laid_out(texts: list[bytes], scale: Scale) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts of a scale in one buffer with gaps around them: which they are, where each begins, and how many windows it has."""
+    chosen = np.array([i for i, t in enumerate(texts) if scale.shortest <= len(t) <= scale.longest], np.int64)
+    sizes = np.array([len(texts[i]) for i in chosen], np.int64)
+    begins = np.cumsum(sizes + len(scale.gap)) - sizes
+    return np.frombuffer(scale.gap.join([b"", *(texts[i] for i in chosen), b""]), np.uint8), chosen, begins, sizes - scale.window + 1
 
 
 def _positions(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
 
 
-def entropy_counts(texts: list[bytes]) -> np.ndarray:
+def entropy_counts(texts: list[bytes], scale: Scale) -> np.ndarray:
     """How many windows have each number of equal pairs."""
-    data, begins, counts = _laid_out(texts)
-    return np.bincount(equal_pairs(data)[_positions(begins, counts)], minlength=PAIRS + 1)
+    data, _, begins, counts = _laid_out(texts, scale)
+    return np.bincount(equal_pairs(data, scale.window)[_positions(begins, counts)], minlength=scale.pairs + 1)
 
 
-def digests(texts: list[bytes], rarity: np.ndarray) -> list[np.ndarray]:
-    """Chain of Bloom filters of each text, as rows of bytes; none for an empty text.
+def improbable_windows(texts: list[bytes], scale: Scale, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and place in the text of each window that is the rarest of enough neighbourhoods.
 
-    A text shorter than a window is one feature.
+    Neighbourhoods may begin before a text, so its first windows have as many as others.
     """
-    data, begins, counts = _laid_out(texts)
+    data, chosen, begins, counts = _laid_out(texts, scale)
     valid = _positions(begins, counts)
     size = len(data)
-    rank = np.full(size + NEIGHBOURS, PAIRS + 1, np.int64)
-    rank[valid] = rarity[equal_pairs(data)[valid]]
+    rank = np.full(size + scale.neighbours, scale.pairs + 1, np.int64)
+    rank[valid] = rarity[equal_pairs(data, scale.window)[valid]]
     # the first of the rarest windows in each neighbourhood gets its vote
     lead = rank << 32 | np.arange(len(rank))
     reach = 1
-    while reach < NEIGHBOURS:
+    while reach < scale.neighbours:
         lead = np.minimum(lead[:-reach], lead[reach:])
         reach *= 2
-    votes = np.bincount(lead[valid] & 0xFFFFFFFF, minlength=size)
+    before = scale.neighbours - 1
+    votes = np.bincount(lead[_positions(begins - before, counts + before)] & 0xFFFFFFFF, minlength=size)
     del rank, lead
-    chosen = valid[votes[valid] >= VOTES]
-    text = np.searchsorted(begins, chosen, "right") - 1
+    found = valid[votes[valid] >= scale.votes]
+    text = np.searchsorted(begins, found, "right") - 1
+    if len(found) == 0:
+        return text, np.empty(0, np.uint64), found
+    units = byte_values()[data[found[:, None] + np.arange(scale.window)]].ravel()
+    return chosen[text], windows(units, scale.window)[:: scale.window], found - begins[text]
+
+
+def digests(texts: list[bytes], rarity: list[np.ndarray]) -> list[np.ndarray]:
+    """Chain of Bloom filters of each text, as rows of bytes; none for an empty text.
+
+    ``rarity`` has the ranks of :func:`entropy_rarity` for each scale. A text
+    shorter than the smallest window is one feature.
+    """
+    found = [improbable_windows(texts, scale, ranks) for scale, ranks in zip(SCALES, rarity)]
+    text, hashes, place = (np.concatenate(columns) for columns in zip(*found))
     values = byte_values()
-    hashes = windows(values[data[chosen[:, None] + np.arange(WINDOW)]].ravel(), WINDOW)[::WINDOW] if len(chosen) else np.empty(0, np.uint64)
     # texts without a leading window are one feature
     bare = np.setdiff1d(np.flatnonzero([len(t) > 0 for t in texts]), text)
     whole = np.array([np.bitwise_xor.reduce(mix(values[np.frombuffer(texts[i], np.uint8)] + np.arange(len(texts[i]), dtype=np.uint64))) for i in bare.tolist()], np.uint64)
-    text, hashes, place = np.append(text, bare), np.append(hashes, whole), np.append(chosen, begins[bare])
+    text, hashes, place = np.append(text, bare), np.append(hashes, whole), np.append(place, np.zeros(len(bare), np.int64))
     order = np.lexsort((place, hashes, text))
     text, hashes, place = text[order], hashes[order], place[order]
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
     text, hashes, place = text[new], hashes[new], place[new]
-    order = np.argsort(place)
+    order = np.lexsort((hashes, place, text))
     text, hashes = text[order], hashes[order]
     features = np.bincount(text, minlength=len(texts))
     filters = -(-features // FEATURES_PER_FILTER)
@@ -131,22 +165,23 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return min(1.0, total / float(ones_a.sum()))
 
 
-def entropy_rarity(docs: DataFrame) -> np.ndarray:
-    """Rank of each number of equal pairs, the rarest in the whole corpus first."""
+def entropy_rarity(docs: DataFrame) -> list[np.ndarray]:
+    """For each scale, the rank of each number of equal pairs, the rarest in the whole corpus first."""
 
     def count(batches):
-        total = np.zeros(PAIRS + 1, np.int64)
+        totals = [np.zeros(scale.pairs + 1, np.int64) for scale in SCALES]
         for batch in pieces(batches, lambda b: b.column(0), _PIECE_BYTES):
-            total += entropy_counts([(t or "").encode() for t in batch.column(0).to_pylist()])
-        yield pa.RecordBatch.from_pydict({"pairs": np.arange(PAIRS + 1), "total": total})
-
-    rows = docs.select("text").mapInArrow(count, "pairs long, total long").groupBy("pairs").agg(F.sum("total")).collect()
-    total = np.zeros(PAIRS + 1, np.int64)
-    for pairs, number in rows:
-        total[pairs] = number
-    rank = np.empty(PAIRS + 1, np.int64)
-    rank[np.argsort(total, kind="stable")] = np.arange(PAIRS + 1)
-    return rank
+            texts = [(t or "").encode() for t in batch.column(0).to_pylist()]
+            for scale, total in zip(SCALES, totals):
+                total += entropy_counts(texts, scale)
+        for number, total in enumerate(totals):
+            yield pa.RecordBatch.from_pydict({"scale": np.full(len(total), number), "pairs": np.arange(len(total)), "total": total})
+
+    rows = docs.select("text").mapInArrow(count, "scale long, pairs long, total long").groupBy("scale", "pairs").agg(F.sum("total")).collect()
+    totals = [np.zeros(scale.pairs + 1, np.int64) for scale in SCALES]
+    for scale, pairs, number in rows:
+        totals[scale][pairs] = number
+    return [np.argsort(np.argsort(total, kind="stable"), kind="stable") for total in totals]
 
 
 def with_successors(docs: DataFrame, rows_at_once: int = 20_000) -> tuple[DataFrame, int]:

@@ -13,6 +13,7 @@ keep that share down.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,15 +112,18 @@ def _joined(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), F.array().cast(kind), add)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _upper_tail(z: Column) -> Column:
     """Chance of a standard normal value above z, to about three digits."""
-    return 1 / (1 + F.exp(F.least(0.07056 * z * z * z + 1.5976 * z, F.lit(500.0))))
+    return _once(z, lambda z: 1 / (1 + F.exp(F.least(0.07056 * z * z * z + 1.5976 * z, F.lit(500.0)))))
 
 
-def randomness(token: Column, alphabet: Column) -> Column:
-    """p-value of the battery: uniform for random tokens, near 0 for others."""
-    size, n = F.length(alphabet).cast("double"), F.length(token).cast("double")
-    # chi-squared statistic of the character counts, made normal by its cube root
+def _uniformity(token: Column, alphabet: Column, size: Column, n: Column) -> Column:
+    """Chi-squared statistic of the character counts, made normal by its cube root."""
     squares = F.aggregate(
         F.split(alphabet, ""), F.lit(0.0),
         lambda total, c: total + F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0)),
@@ -127,24 +131,49 @@ def randomness(token: Column, alphabet: Column) -> Column:
     freedom = size - 1
     spread = 2 / (9 * freedom)
     root = F.pow(F.greatest(squares * size / n - n, F.lit(0.0)) / freedom, F.lit(1 / 3))
-    uniform = _upper_tail((root - (1 - spread)) / F.sqrt(spread))
-    # runs of characters from the lower and the upper half of the alphabet
+    return _upper_tail((root - (1 - spread)) / F.sqrt(spread))
+
+
+def _runs(token: Column, alphabet: Column, size: Column, n: Column) -> Column:
+    """Runs of characters from the lower and the upper half of the alphabet."""
     half = F.floor(size / 2).cast("int")
     marks = F.concat(F.repeat(F.lit("L"), half), F.repeat(F.lit("H"), size.cast("int") - half))
-    halves = F.call_function("translate", token, alphabet, marks)
-    high = F.length(F.replace(halves, F.lit("L"), F.lit(""))).cast("double")
-    changes = sum(n - F.length(F.replace(halves, F.lit(pair), F.lit(""))) for pair in ("LH", "HL")) / 2
-    pairs = 2 * high * (n - high)
-    runs_spread = F.sqrt(F.greatest(pairs * (pairs - n) / (n * n * (n - 1)), F.lit(1e-9)))
-    runs = 2 * _upper_tail(F.abs((changes - pairs / n) / runs_spread))
-    # product of each character's place in the alphabet with the next one's
+
+    def test(halves: Column) -> Column:
+        high = F.length(F.replace(halves, F.lit("L"), F.lit(""))).cast("double")
+        changes = sum(n - F.length(F.replace(halves, F.lit(pair), F.lit(""))) for pair in ("LH", "HL")) / 2
+
+        def compare(pairs: Column) -> Column:
+            spread = F.sqrt(F.greatest(pairs * (pairs - n) / (n * n * (n - 1)), F.lit(1e-9)))
+            return 2 * _upper_tail(F.abs((changes - pairs / n) / spread))
+
+        return _once(_once(high, lambda high: 2 * high * (n - high)), compare)
+
+    return _once(F.call_function("translate", token, alphabet, marks), test)
+
+
+def _serial(token: Column, alphabet: Column, size: Column, n: Column) -> Column:
+    """Product of each character's place in the alphabet with the next one's."""
     middle, variance = (size - 1) / 2, (size * size - 1) / 12
-    places = F.transform(F.split(token, ""), lambda c: F.position(c, alphabet) - 1 - middle)
-    next_to = F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1), lambda a, b: a * b)
-    serial = 2 * _upper_tail(F.abs(F.aggregate(next_to, F.lit(0.0), lambda total, x: total + x)) / (variance * F.sqrt(n - 1)))
-    # Fisher's combination of the three
-    half_sum = -sum(F.ln(F.greatest(p, F.lit(1e-200))) for p in (uniform, runs, serial))
-    return F.least(F.exp(-half_sum) * (1 + half_sum + half_sum * half_sum / 2), F.lit(1.0))
+
+    def test(places: Column) -> Column:
+        next_to = F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1), lambda a, b: a * b)
+        total = F.aggregate(next_to, F.lit(0.0), lambda total, x: total + x)
+        return 2 * _upper_tail(F.abs(total) / (variance * F.sqrt(n - 1)))
+
+    return _once(_once(middle, lambda middle: F.transform(F.split(token, ""), lambda c: F.position(c, alphabet) - 1 - middle)), test)
+
+
+def randomness(token: Column, alphabet: Column) -> Column:
+    """p-value of the battery: uniform for random tokens, near 0 for others."""
+
+    def combine(sizes: Column) -> Column:
+        tests = [test(token, alphabet, sizes["size"], sizes["n"]) for test in (_uniformity, _runs, _serial)]
+        # Fisher's combination of the three
+        half_sum = -sum(F.ln(F.greatest(p, F.lit(1e-200))) for p in tests)
+        return _once(half_sum, lambda h: F.least(F.exp(-h) * (1 + h + h * h / 2), F.lit(1.0)))
+
+    return _once(F.struct(F.length(alphabet).cast("double").alias("size"), F.length(token).cast("double").alias("n")), combine)
 
 
 def _thresholds(tokens: DataFrame, false_share: float) -> dict[int, int]:

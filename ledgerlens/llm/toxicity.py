@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm.words import Words, byte_values, lower_ascii, mix, pieces, split_words, text_buffer, windows
 
@@ -208,7 +209,6 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> Dat
     words. Rows are scored one by one, so repeated rows get equal scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 16 MB, whatever the corpus
-    row_type = docs.select(F.struct("*").alias("doc")).schema["doc"].dataType.simpleString()
 
     def compute(batches):
         weights, chain, document = shared.value
@@ -228,9 +228,9 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> Dat
                 ["doc", "toxicity", "toxic_spans"],
             )
 
-    found = docs.select(F.struct("*").alias("doc")).mapInArrow(
-        compute, f"doc {row_type}, toxicity double, toxic_spans array<struct<begin:bigint,end:bigint>>"
-    )
+    rows = docs.select(F.struct("*").alias("doc"))
+    span = T.StructType().add("begin", "long").add("end", "long")
+    found = rows.mapInArrow(compute, T.StructType([*rows.schema]).add("toxicity", "double").add("toxic_spans", T.ArrayType(span)))
     return (
         found.select("doc.*", F.struct("toxicity", "toxic_spans").alias("__found"))
         .withColumns({"toxicity": F.col("__found.toxicity"), "toxic_spans": F.col("__found.toxic_spans")})
