@@ -69,6 +69,11 @@ def month_number(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+def month_label(date: Column) -> Column:
+    """Year and month without padding, like ``2017_3``."""
+    return F.concat_ws("_", F.year(date), F.month(date))
+
+
 def pearson(a: Column, b: Column) -> Column:
     """Pearson correlation over rows where both are non-null; NULL when fewer
     than two such rows or either side is constant on them."""

@@ -25,7 +25,7 @@ side before the shuffle. ``nunique`` adds a second exchange on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import first_non_null, last_non_null, sample_skew
 from ledgerlens.operators.panel import ORD
 from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.schema import KEY
 
 StatFn = Callable[[Column, Column], Column]
 
@@ -173,3 +174,8 @@ def from_wide(wide: DataFrame, key: str, columns: list[str], stat_names: list[st
         ]
         entries.append(F.struct(F.lit(c).alias("column_name"), *fields))
     return wide.select(key, F.inline(F.array(*entries)))
+
+
+def select_statistics(wide: DataFrame, stats: Sequence[str], keep: Sequence[str] = (KEY,)) -> DataFrame:
+    """``keep`` and the features ``<measure>_<statistic>`` of the given statistics, in the table's order."""
+    return wide.select(*[f"`{c}`" for c in wide.columns if c in keep or c.rpartition("_")[2] in set(stats)])

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches, duck
-from ledgerlens.plans import comparison, dates, encoders, ingest, keys, metrics, profiling, recipes, summaries
+from ledgerlens.plans import comparison, dates, encoders, ingest, keys, metrics, profiling, recipes, summaries, vintages
 from ledgerlens.streaming import statements as streams
 
 CASES = [
@@ -60,6 +60,7 @@ CASES = [
     (metrics.run_leaderboard, metrics.RUN_LEADERBOARD_SQL, ["run_id"]),
     (metrics.auc_logloss, metrics.AUC_LOGLOSS_SQL, ["run_id"]),
     (metrics.ordered_split, metrics.ORDERED_SPLIT_SQL, ["customer_ID"]),
+    (vintages.vintage_report, vintages.VINTAGE_REPORT_SQL, ["start_month", "months_since_start"]),
     (encoders.target_encode_last, encoders.TARGET_ENCODE_LAST_SQL, ["dataset", "customer_ID", "column_name"]),
     (metrics.random_split, metrics.RANDOM_SPLIT_SQL, ["customer_ID"]),
 ]
