@@ -26,6 +26,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.workspace import cut_lineage
 
@@ -34,6 +35,7 @@ BLOCK_ROWS = 2_000_000
 #: Rows below which another block is not worth its task.
 LEAST_BLOCK_ROWS = 10_000
 SAMPLES_PER_BLOCK = 30
+BORDER_CHARS = 64
 
 
 def _direction(column: Column, ascending: bool) -> Column:
@@ -61,6 +63,8 @@ def _blocks(df: DataFrame, keys: Sequence[tuple[str, bool]], blocks: int | None)
     if blocks <= 1 or rows == 0:
         return 1, []
     sample = df if rows <= wanted else df.sample(wanted / rows, seed=7)
+    # a border need not be a row, and the beginning of a long text tells enough
+    sample = sample.withColumns({f.name: F.left(F.col(f"`{f.name}`"), F.lit(BORDER_CHARS)) for f in df.schema if isinstance(f.dataType, T.StringType)})
     ordered = sample.orderBy(*(_direction(F.col(f"`{name}`"), up) for name, up in keys)).collect()
     borders = [ordered[len(ordered) * i // blocks] for i in range(1, blocks)] if ordered else []
     return len(borders) + 1, borders

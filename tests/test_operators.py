@@ -70,6 +70,12 @@ def test_sequence_takes_any_column_names_and_ties_and_one_large_group(spark):
             assert got[r[2]] == (i + 1, len(own), own[i - 1][2] if i else None, total)
 
 
+def test_sequence_orders_long_texts_that_begin_alike(spark):
+    texts = ["x" * (60 + i % 9) + str(i) for i in range(300)]
+    out = sequence(spark.createDataFrame([(t,) for t in texts], "t string"), [], [("t", False)], num_partitions=7)
+    assert [r["t"] for r in out.orderBy("seq_rn").collect()] == sorted(texts, reverse=True)
+
+
 def test_sequence_moves_rows_once(spark, capsys):
     rows = spark.range(1000).withColumn("g", F.col("id") % 2)
     number_blocks(rows, ["g"], [("id", True)], lag=["id"], cumsum=["id"], num_partitions=5).explain()
