@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches, duck
-from ledgerlens.plans import comparison, dates, encoders, ingest, keys, metrics, profiling, recipes, summaries, vintages
+from ledgerlens.plans import backtesting, comparison, dates, encoders, ingest, keys, metrics, profiling, recipes, summaries, vintages
 from ledgerlens.streaming import statements as streams
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (keys.distinct_entities, keys.DISTINCT_ENTITIES_SQL, ["group_name"]),
     (summaries.numeric_summary, summaries.NUMERIC_SUMMARY_SQL, ["customer_ID", "column_name"]),
     (summaries.custom_summary, summaries.CUSTOM_SUMMARY_SQL, ["customer_ID", "column_name"]),
+    (backtesting.feature_history, backtesting.FEATURE_HISTORY_SQL, ["customer_ID", "month_end", "column_name"]),
     (comparison.class_separation, comparison.CLASS_SEPARATION_SQL, ["column_name", "statistic"]),
     (comparison.train_test_drift, comparison.TRAIN_TEST_DRIFT_SQL, ["column_name"]),
     (summaries.family_summary, summaries.FAMILY_SUMMARY_SQL, ["customer_ID", "column_name"]),
