@@ -19,8 +19,10 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from ledgerlens.llm.blocks import member
 from ledgerlens.llm.words import Words, lower_ascii, pieces, split_words, text_buffer, windows
 
-#: Item words searched for at once, 8 bytes each on every executor. A larger benchmark is searched in several parts.
-PART_WORDS = 4_000_000
+#: Item words searched for at once, up to 60 bytes each on every executor. A larger benchmark is searched in several parts.
+PART_WORDS = 2_000_000
+#: Candidates compared, and item names written, at once.
+AT_ONCE = 1_000_000
 _PIECE_WORDS = 100_000
 _WORD_BYTES = np.zeros(256, bool)
 _WORD_BYTES[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -37,7 +39,7 @@ class Item(NamedTuple):
 
 
 class Shingles(NamedTuple):
-    """Shingles of one length: hash, first word of the window, and the shingle's place in it."""
+    """One shingle per window, ordered by hash: the number of the window, and the shingle's place in it."""
 
     hash: np.ndarray
     window: np.ndarray
@@ -71,72 +73,143 @@ def _item_pieces(items: DataFrame, window: int, name_col: str, text_col: str) ->
     return slim.mapInArrow(cut, "name string, window long, hashes binary").distinct()
 
 
+def _runs_of(amounts: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Consecutive ranges whose amounts add up to ``most`` at most; one entry above that is a range of its own."""
+    total, begin, out = np.concatenate(([0], np.cumsum(amounts))), 0, []
+    while begin < len(amounts):
+        end = max(int(np.searchsorted(total, total[begin] + most, "right")) - 1, begin + 1)
+        out.append((begin, end))
+        begin = end
+    return out
+
+
+def _expand(begin: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The numbers ``begin``, ``begin + 1``, ... of each range, ``times`` many."""
+    return np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
 class ItemIndex:
-    """Words of a bounded part of the benchmark and, once chosen, one shingle per window."""
+    """The distinct windows of a bounded part of the benchmark, and the items that hold each of them.
+
+    Items often share whole sentences, such as the opening of a question. A
+    window is searched for once, however many items hold it.
+    """
 
     def __init__(self, items: list[Item], shingle: int):
-        self.names = [i.name for i in items]
-        self.words = np.concatenate([i.hashes for i in items])
-        sizes = np.array([len(i.hashes) for i in items])
-        begins = np.cumsum(sizes) - sizes
-        self.item = np.repeat(np.arange(len(items)), sizes)
-        self.window = np.repeat([i.window for i in items], sizes)
-        left = np.repeat(begins + sizes, sizes) - np.arange(len(self.words))
-        starts = np.flatnonzero(left >= self.window)
+        self.shingle = shingle
+        self.names = list({i.name for i in items if i.name is not None})
+        number = {name: n for n, name in enumerate(self.names)}
+        self.words = np.concatenate([np.empty(0, np.uint64), *(i.hashes for i in items)])
+        lengths = np.array([len(i.hashes) for i in items], np.int64)
+        sizes = np.repeat(np.array([i.window for i in items], np.int64), lengths)
+        starts = np.flatnonzero(np.repeat(np.cumsum(lengths), lengths) - np.arange(len(self.words)) >= sizes)
+        item = np.repeat(np.array([number.get(i.name, -1) for i in items], np.int64), lengths)[starts]
+        first = self._first_equal(starts, sizes[starts])
+        self.start, window = np.unique(first, return_inverse=True)
+        self.size = sizes[self.start]
+        held = np.unique(np.stack([window, item])[:, item >= 0], axis=1)
+        self.items = held[1].astype(np.int32)
+        self.items_at = np.searchsorted(held[0], np.arange(len(self.start) + 1))
         self.shingles: dict[int, Shingles] = {}
-        lengths = np.minimum(self.window[starts], shingle)
-        for length in np.unique(lengths).tolist():
-            own = starts[lengths == length]
-            room = self.window[own] - length + 1
-            first = np.repeat(own, room)
-            offset = np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room)
-            self.shingles[length] = Shingles(windows(self.words, length)[first + offset], first, offset)
-
-    def keep_rarest(self, counts: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
-        """Keep of each window the shingle that the corpus has least often, and no window with an absent one."""
-        for length, (hashes, total) in counts.items():
-            all_of = self.shingles[length]
-            times = np.zeros(len(all_of.hash), np.int64)
-            if len(hashes):
-                at = np.minimum(np.searchsorted(hashes, all_of.hash), len(hashes) - 1)
-                times = np.where(hashes[at] == all_of.hash, total[at], 0)
-            order = np.lexsort((all_of.offset, times, all_of.window))
-            window = all_of.window[order]
-            rarest = order[np.concatenate(([True], window[1:] != window[:-1]))] if len(order) else order
-            rarest = rarest[times[rarest] > 0]
-            rarest = rarest[np.argsort(all_of.hash[rarest], kind="stable")]
-            self.shingles[length] = Shingles(*(column[rarest] for column in all_of))
+
+    def _first_equal(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The first of all windows with the same words, for each window."""
+        first = starts.copy()
+        for size in np.unique(sizes).tolist():
+            own = np.flatnonzero(sizes == size)
+            _, one, of = np.unique(windows(self.words, size)[starts[own]], return_index=True, return_inverse=True)
+            candidate, same = starts[own][one][of], np.ones(len(own), bool)
+            for place in range(size):
+                same &= self.words[candidate + place] == self.words[starts[own] + place]
+            first[own[same]] = candidate[same]
+        return first
+
+    def _by_size(self):
+        """Windows of one size, the length of their shingles, and how many each has."""
+        for size in np.unique(self.size).tolist():
+            length = min(size, self.shingle)
+            yield np.flatnonzero(self.size == size), length, size - length + 1
+
+    def all_shingles(self) -> dict[int, np.ndarray]:
+        """Sorted hashes of the shingles of all windows, by length."""
+        found: dict[int, np.ndarray] = {}
+        for own, length, room in self._by_size():
+            inside = np.zeros(len(self.words) - length + 1, bool)
+            for offset in range(room):
+                inside[self.start[own] + offset] = True
+            found[length] = np.union1d(found.get(length, np.empty(0, np.uint64)), windows(self.words, length)[inside])
+        return found
+
+    def choose_rarest(self, counts: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
+        """Choose of each window the shingle that the corpus has least often; drop windows with an absent one."""
+        chosen: dict[int, list[Shingles]] = {}
+        for own, length, room in self._by_size():
+            hashes = windows(self.words, length)
+            known, total = counts[length]
+            least = np.full(len(own), np.iinfo(np.int64).max)
+            offset = np.zeros(len(own), np.int8)
+            for place in range(room):
+                wanted = hashes[self.start[own] + place]
+                times = np.zeros(len(own), np.int64)
+                there = member(wanted, known)
+                times[there] = total[np.searchsorted(known, wanted[there])]
+                fewer = times < least
+                least[fewer], offset[fewer] = times[fewer], place
+            own, offset = own[least > 0], offset[least > 0]
+            chosen.setdefault(length, []).append(Shingles(hashes[self.start[own] + offset], own, offset))
+        for length, parts in chosen.items():
+            joined = [np.concatenate(column) for column in zip(*parts)]
+            order = np.argsort(joined[0], kind="stable")
+            self.shingles[length] = Shingles(*(column[order] for column in joined))
 
     def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """First words of the windows found: in the texts and in the items."""
-        found, windows_found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        """First words of all occurrences of windows in the texts, and the windows' numbers."""
+        found, numbers = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for length, chosen in self.shingles.items():
             hashes = windows(words.hash, length)
             at = np.flatnonzero(member(hashes, chosen.hash))
             low = np.searchsorted(chosen.hash, hashes[at], "left")
             times = np.searchsorted(chosen.hash, hashes[at], "right") - low
-            entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-            start = np.repeat(at, times) - chosen.offset[entry]
-            window = chosen.window[entry]
-            size = self.window[window]
-            fits = (start >= 0) & (start + size <= len(words.hash))
-            start, window, size = start[fits], window[fits], size[fits]
-            same = words.text[start] == words.text[start + size - 1]
-            start, window, size = start[same], window[same], size[same]
-            for place in range(int(size.max(initial=0))):
-                inside = np.minimum(place, size - 1)
-                same = words.hash[start + inside] == self.words[window + inside]
-                start, window, size = start[same], window[same], size[same]
-            found.append(start)
-            windows_found.append(window)
-        return np.concatenate(found), np.concatenate(windows_found)
-
-
-def _shingle_counts(docs: DataFrame, index) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """How often the whole corpus has each shingle of the index."""
+            for a, b in _runs_of(times, AT_ONCE):
+                entry = _expand(low[a:b], times[a:b])
+                start = np.repeat(at[a:b], times[a:b]) - chosen.offset[entry]
+                number = chosen.window[entry]
+                size = self.size[number]
+                fits = (start >= 0) & (start + size <= len(words.hash))
+                start, number, size = start[fits], number[fits], size[fits]
+                same = words.text[start] == words.text[start + size - 1]
+                start, number, size = start[same], number[same], size[same]
+                for place in range(int(size.max(initial=0))):
+                    inside = np.minimum(place, size - 1)
+                    same = words.hash[start + inside] == self.words[self.start[number] + inside]
+                    start, number, size = start[same], number[same], size[same]
+                found.append(start)
+                numbers.append(number)
+        return np.concatenate(found), np.concatenate(numbers)
+
+    def items_of(self, text: np.ndarray, number: np.ndarray, texts: int):
+        """``(first text, last text, item names of each)`` for consecutive texts with the given windows."""
+        pairs = np.unique(text * len(self.start) + number) if len(text) else np.empty(0, np.int64)
+        text, number = np.divmod(pairs, max(len(self.start), 1))
+        times = self.items_at[number + 1] - self.items_at[number]
+        border = np.searchsorted(text, np.arange(texts + 1))
+        amount = np.diff(np.concatenate(([0], np.cumsum(times)))[border])
+        names = pa.array(self.names, pa.string())
+        for a, b in _runs_of(amount, AT_ONCE):
+            own = slice(border[a], border[b])
+            item = self.items[_expand(self.items_at[number[own]], times[own])]
+            held = np.unique(np.repeat(text[own], times[own]) * max(len(names), 1) + item)
+            of, item = np.divmod(held, max(len(names), 1))
+            offsets = np.searchsorted(of, np.arange(a, b + 1)).astype(np.int32)
+            yield a, b, pa.ListArray.from_arrays(offsets, names.take(pa.array(item)))
+
+
+def _shingle_counts(docs: DataFrame, shingles: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """How often the whole corpus has each of these shingles."""
+    shared = docs.sparkSession.sparkContext.broadcast(shingles)
 
     def count(batches):
-        wanted = {n: np.unique(s.hash) for n, s in index.value.shingles.items()}
+        wanted = shared.value
         totals = {n: np.zeros(len(w), np.int64) for n, w in wanted.items()}
         for batch in pieces(batches, lambda b: b.column(0)):
             words = _words(batch.column(0))
@@ -153,7 +226,7 @@ def _shingle_counts(docs: DataFrame, index) -> dict[int, tuple[np.ndarray, np.nd
     table = rows.toArrow()  # one row per shingle of the index at most
     length, hashes, total = (table[c].to_numpy() for c in ("length", "hash", "total"))
     out = {}
-    for n in index.value.shingles:
+    for n in shingles:
         own = hashes[length == n].view(np.uint64)
         order = np.argsort(own)
         out[n] = own[order], total[length == n][order]
@@ -194,12 +267,13 @@ def mark_contaminated(
     )
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("name", "hashes"), F.lit(parts)) == part).collect()
-        index = ItemIndex([Item(r.name, r.window, np.frombuffer(r.hashes, np.uint64)) for r in rows] or [Item(None, 1, np.empty(0, np.uint64))], shingle)
+        index = ItemIndex([Item(r.name, r.window, np.frombuffer(r.hashes, np.uint64)) for r in rows], shingle)
         texts = docs.select(F.col(text_col).cast("string").alias("text"))
-        index.keep_rarest(_shingle_counts(texts, spark.sparkContext.broadcast(index)))
+        index.choose_rarest(_shingle_counts(texts, index.all_shingles()))
         marked = marked.mapInArrow(_marker(spark.sparkContext.broadcast(index), text_col), schema)
     benchmark.unpersist()
-    return marked.select("doc.*", F.struct("n_words", "hit_spans", "hit_items").alias("__found")).withColumns(
+    items_found = F.sort_array(F.array_distinct("hit_items")).alias("hit_items")
+    return marked.select("doc.*", F.struct("n_words", "hit_spans", items_found).alias("__found")).withColumns(
         {c: F.col(f"__found.{c}") for c in ("n_words", "hit_spans", "hit_items")}
     ).drop("__found")
 
@@ -212,17 +286,12 @@ def _marker(index, text_col: str):
         for batch in pieces(batches, text_of):
             words = _words(text_of(batch))
             first_word = np.searchsorted(words.text, np.arange(batch.num_rows + 1))
-            start, window = index.value.matches(words)
+            start, number = index.value.matches(words)
             change = np.zeros(len(words.hash) + 1, np.int64)
             np.add.at(change, start, 1)
-            np.subtract.at(change, start + index.value.window[window], 1)
+            np.subtract.at(change, start + index.value.size[number], 1)
             hit = np.cumsum(change[:-1]) > 0
-            items = [set(x) for x in batch.column(3).to_pylist()]
-            pairs = np.unique(np.stack([words.text[start], index.value.item[window]]), axis=1) if len(start) else np.empty((2, 0), int)
-            for text, item in pairs.T.tolist():
-                if index.value.names[item] is not None:
-                    items[text].add(index.value.names[item])
-            spans = [[] for _ in items]
+            spans = [[] for _ in range(batch.num_rows)]
             for text, earlier in enumerate(batch.column(2).to_pylist()):
                 for span in earlier:
                     hit[first_word[text] + span["begin"] : first_word[text] + span["end"]] = True
@@ -230,16 +299,15 @@ def _marker(index, text_col: str):
                 a, b = first_word[text : text + 2]
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], hit[a:b].view(np.int8), [0])))).tolist()
                 spans[text] = [{"begin": x, "end": y} for x, y in zip(edges[::2], edges[1::2])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(np.diff(first_word)),
-                    pa.array(spans, batch.schema.field(2).type),
-                    # UTF-8 order is code point order
-                    pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-                ],
-                ["doc", "n_words", "hit_spans", "hit_items"],
-            )
+            spans = pa.array(spans, batch.schema.field(2).type)
+            for a, b, items in index.value.items_of(words.text[start], number, batch.num_rows):
+                before = batch.column(3).slice(a, b - a)
+                if len(before.flatten()):  # found by earlier parts of the benchmark
+                    items = pa.array([x + y for x, y in zip(before.to_pylist(), items.to_pylist())], items.type)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), pa.array(np.diff(first_word)[a:b]), spans.slice(a, b - a), items],
+                    ["doc", "n_words", "hit_spans", "hit_items"],
+                )
 
     return mark
 
