@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.words import Words, byte_values, lower_ascii, mix, pieces, split_words, text_buffer, windows
+from ledgerlens.workspace import cut_lineage
 
 #: Labelled documents of each class that the model is fitted on at most.
 SAMPLE_TOXIC, SAMPLE_CLEAN = 1000, 1500
+#: Bytes of text that the model is fitted on at most; a text with over a sixteenth of them takes no part.
+SAMPLE_BYTES = 64 << 20
 #: Chains without a toxic word that the field is fitted on at most.
 SAMPLE_CHAINS = 5_000
 WEIGHTS = 1 << 22
@@ -71,30 +74,93 @@ def _chains(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(place % CHAIN == 0) - 1, place % CHAIN
 
 
-def marginals(scores: np.ndarray, text: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of the toxic tag for each word, and the expected number of each transition."""
-    if len(text) == 0:
-        return np.empty(0), np.zeros((2, 2))
+def _carried(own: np.ndarray, active: np.ndarray, rank: np.ndarray, text: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the chains before and after each chain of the same text tell it, as odds of the toxic tag.
+
+    A chain changes the odds that enter it by a 2 x 2 matrix. The matrices of a
+    text are multiplied up in strides that double.
+    """
+    first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
+    place = np.arange(len(text)) - np.repeat(first, np.diff(np.append(first, len(text))))
+    left = np.repeat(np.diff(np.append(first, len(text))), np.diff(np.append(first, len(text)))) - 1 - place
+    (a, b), (c, d) = step
+    begins = np.empty(len(text), bool)
+    begins[rank] = place == 0
+    w, x = np.where(begins, 1, a), np.where(begins, 1, b) * own[0]
+    y, z = np.where(begins, 1, c), np.where(begins, 1, d) * own[0]
+    for t in range(1, len(own)):
+        n = active[t]
+        for p, q in ((w, x), (y, z)):
+            p[:n], q[:n] = p[:n] * a + q[:n] * c, (p[:n] * b + q[:n] * d) * own[t, :n]
+        if t % 8 == 0:
+            total = w + x + y + z
+            for part in (w, x, y, z):
+                part /= total
+    unit = lambda m: m / m.sum((1, 2), keepdims=True)
+    before = unit(np.stack([w, x, y, z], 1)[rank].reshape(-1, 2, 2))
+    after, reach = before.copy(), 1
+    while reach <= place.max():
+        use = np.flatnonzero(place >= reach)
+        before[use] = unit(before[use - reach] @ before[use])
+        use = np.flatnonzero(left >= reach)
+        after[use] = unit(after[use] @ after[use + reach])
+        reach *= 2
+    enter, leave = np.zeros(len(text)), np.ones(len(text))
+    later, earlier = np.flatnonzero(place), np.flatnonzero(left)
+    enter[later] = before[later - 1, 0, 1] / before[later - 1, 0, 0]
+    rest = after[earlier + 1].sum(2)
+    leave[earlier] = rest[:, 1] / rest[:, 0]
+    return enter, leave
+
+
+def _messages(scores: np.ndarray, text: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Odds of the toxic tag for each word: by its own features, by all up to it, and by all after it."""
     row, column = _chains(text)
-    size = int(column.max()) + 1
-    own = np.ones((row[-1] + 1, size, 2))
-    own[row, column, 1] = np.exp(np.clip(scores, -30, 30))
-    real = np.zeros((row[-1] + 1, size), bool)
-    real[row, column] = True
+    length = np.bincount(row)
+    rank = np.empty(len(length), np.int64)
+    rank[np.argsort(-length, kind="stable")] = np.arange(len(length))  # so the chains that go on come first
+    at, size = rank[row], int(length.max())
+    active = len(length) - np.searchsorted(np.sort(length), np.arange(size), "right")
+    odds = np.exp(np.clip(scores, -30, 30))
+    own = np.ones((size, len(length)))
+    own[column, at] = odds
     step = np.exp(transitions)
+    (a, b), (c, d) = step
     forward, backward = np.empty_like(own), np.ones_like(own)
-    forward[:, 0] = own[:, 0] / own[:, 0].sum(1, keepdims=True)
+    forward[0] = own[0]
+    of = text[column == 0]
+    if (of[1:] == of[:-1]).any():
+        enter, leave = _carried(own, active, rank, of, step)
+        goes_on = np.concatenate(([False], of[1:] == of[:-1]))
+        forward[0, rank[goes_on]] *= ((b + d * enter) / (a + c * enter))[goes_on]
+        backward[length - 1, rank] = leave
     for t in range(1, size):
-        state = (forward[:, t - 1] @ step) * own[:, t]
-        forward[:, t] = state / state.sum(1, keepdims=True)
+        n = active[t]
+        forward[t, :n] = own[t, :n] * (b + d * forward[t - 1, :n]) / (a + c * forward[t - 1, :n])
     for t in range(size - 2, -1, -1):
-        state = (own[:, t + 1] * backward[:, t + 1]) @ step.T
-        backward[:, t] = np.where(real[:, t + 1, None], state / state.sum(1, keepdims=True), 1)
-    both = forward * backward
-    tagged = both[..., 1] / both.sum(2)
-    pairs = forward[:, :-1, :, None] * step * (own * backward)[:, 1:, None, :]
-    pairs /= pairs.sum((2, 3), keepdims=True)
-    return tagged[row, column], pairs[real[:, 1:]].sum(0)
+        n = active[t + 1]
+        next_word = own[t + 1, :n] * backward[t + 1, :n]
+        backward[t, :n] = (c + d * next_word) / (a + b * next_word)
+    return odds, forward[column, at], backward[column, at]
+
+
+def marginals(scores: np.ndarray, text: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Chance of the toxic tag for each word, given all words of its text."""
+    if len(text) == 0:
+        return np.empty(0)
+    _, forward, backward = _messages(scores, text, transitions)
+    return 1 - 1 / (1 + forward * backward)
+
+
+def _expected(scores: np.ndarray, text: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of the toxic tag for each word, and the expected number of each transition."""
+    if len(text) == 0:
+        return np.empty(0), np.zeros((2, 2))
+    odds, forward, backward = _messages(scores, text, transitions)
+    follows = text[1:] == text[:-1]
+    before, rest = forward[:-1][follows], (odds * backward)[1:][follows]
+    pairs = np.exp(transitions)[..., None] * np.stack([np.stack([np.ones_like(rest), rest]), np.stack([before, before * rest])])
+    return 1 - 1 / (1 + forward * backward), (pairs / pairs.sum((0, 1))).sum(2)
 
 
 def _token_labels(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
@@ -149,7 +215,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 20, odds: float | None
     own = telling[row]
     # every chain is a text of its own here
     weights, chain = _fit_field(tokens.features[own], row[own], labels[own], rounds)
-    tagged, _ = marginals(weights[tokens.features].sum(1) + chain[4], text, chain[:4].reshape(2, 2))
+    tagged = marginals(weights[tokens.features].sum(1) + chain[4], text, chain[:4].reshape(2, 2))
     inputs, document = _summaries(tagged, text, len(texts)), np.zeros(4)
     for _ in range(50):  # Newton steps of a ridge logistic regression
         chance = 1 / (1 + np.exp(-np.clip(inputs @ document, -30, 30)))
@@ -170,7 +236,7 @@ def _fit_field(features: np.ndarray, chain: np.ndarray, labels: np.ndarray, roun
     bias = np.log((labels.sum() + 1) / (len(labels) + 2))
     weights_power, transitions_power = np.full(len(used), 1e-6), np.full((2, 2), 1e-6)
     for _ in range(rounds):
-        tagged, pairs = marginals(weights[features].sum(1) + bias, chain, transitions)
+        tagged, pairs = _expected(weights[features].sum(1) + bias, chain, transitions)
         slope = np.bincount(features.ravel(), np.repeat(labels - tagged, features.shape[1]), len(used)) - 0.05 * weights
         weights_power += slope**2
         weights += slope / np.sqrt(weights_power)
@@ -183,7 +249,8 @@ def _fit_field(features: np.ndarray, chain: np.ndarray, labels: np.ndarray, roun
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
-    """Fit on a bounded sample: up to ``SAMPLE_TOXIC`` rows of ``labels`` with ``toxic`` 1 and ``SAMPLE_CLEAN`` with 0.
+    """Fit on a bounded sample: up to ``SAMPLE_TOXIC`` rows of ``labels`` with ``toxic`` 1 and ``SAMPLE_CLEAN`` with 0,
+    and up to ``SAMPLE_BYTES`` of their texts.
 
     The score is set to the odds of the two classes among all ``labels``, so it
     does not depend on how many of each are in the sample.
@@ -193,7 +260,13 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         for toxic, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))
     ]
     texts = docs.select(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    sample = texts.join(chosen[0].unionAll(chosen[1]), id_col).orderBy(id_col).toArrow()
+    texts = texts.where(F.octet_length("text") <= SAMPLE_BYTES // 16)
+    stored = cut_lineage(texts.join(chosen[0].unionAll(chosen[1]), id_col).withColumn("at", F.xxhash64(id_col)))
+    sizes = stored.select("at", F.octet_length("text").alias("size")).orderBy("at").toArrow()
+    beyond = np.flatnonzero(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) > SAMPLE_BYTES)
+    if len(beyond):
+        stored = stored.where(F.col("at") < sizes["at"][beyond[0]].as_py())
+    sample = stored.orderBy(id_col).toArrow()
     if sample.num_rows == 0:
         return Model(np.zeros(WEIGHTS, np.float32), np.zeros(5), np.array([-1.0, 0.0, 0.0, 0.0]))
     counts = dict(labels.where("toxic in (0, 1)").groupBy(F.col("toxic").cast("int")).count().collect())
@@ -215,7 +288,7 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> Dat
         for batch in pieces(batches, lambda b: b.column(0).field(text_col).cast(pa.string())):
             tokens = read_tokens(batch.column(0).field(text_col).cast(pa.string()))
             words = tokens.words
-            tagged, _ = marginals(weights[tokens.features].sum(1) + chain[4], words.text, chain[:4].reshape(2, 2))
+            tagged = marginals(weights[tokens.features].sum(1) + chain[4], words.text, chain[:4].reshape(2, 2))
             score = 1 / (1 + np.exp(-_summaries(tagged, words.text, batch.num_rows) @ document))
             spans = [[] for _ in range(batch.num_rows)]
             hits = np.flatnonzero(tagged > 0.5)
