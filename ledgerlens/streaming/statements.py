@@ -34,20 +34,20 @@ LATEST = "latest_statement"
 FEATURES = "statement_features"
 
 
-def _source(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
+def statement_source(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(statements_schema())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
 
 
-def _clean(raw: DataFrame) -> DataFrame:
+def clean_rows(raw: DataFrame) -> DataFrame:
     floats = {f.name for f in raw.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
     typed = raw.withColumn(DATE, parse_iso_date(F.col(DATE))).where(F.col(DATE).isNotNull())
     return typed.select(*[nan_to_null(F.col(c)).alias(c) if c in floats else F.col(c) for c in raw.columns])
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -59,22 +59,22 @@ def ingest_stream(
 ) -> None:
     """Process every file now in ``source_dir`` that earlier runs have not
     processed, then stop (``availableNow``)."""
-    raw = _source(spark, source_dir, files_per_batch)
-    panel = _clean(raw).dropDuplicates([SEQ])
+    raw = statement_source(spark, source_dir, files_per_batch)
+    panel = clean_rows(raw).dropDuplicates([SEQ])
     quarantine = raw.where(parse_iso_date(F.col(DATE)).isNull())
     q1 = (panel.writeStream.format("parquet").option("path", panel_path)
           .option("checkpointLocation", checkpoint_root + "/panel").trigger(availableNow=True).start())
     q2 = (quarantine.writeStream.format("parquet").option("path", quarantine_path)
           .option("checkpointLocation", checkpoint_root + "/quarantine").trigger(availableNow=True).start())
-    _run(q1)
-    _run(q2)
+    run_to_end(q1)
+    run_to_end(q2)
 
 
 def _merge_stream(changes: DataFrame, root: str, table: str, checkpoint: str) -> None:
     def merge(changed: DataFrame, batch_id: int) -> None:
         merge_into(changed.sparkSession, root, table, changed)
 
-    _run(changes.writeStream.outputMode("update").foreachBatch(merge)
+    run_to_end(changes.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -83,7 +83,7 @@ def latest_statement_stream(
 ) -> None:
     """Keep each customer's latest statement (greatest date, then id) in the
     table ``LATEST`` of the store at ``root``."""
-    clean = _clean(_source(spark, source_dir, files_per_batch))
+    clean = clean_rows(statement_source(spark, source_dir, files_per_batch))
     measures = [m for m in MEASURES if m in clean.columns]
     latest = clean.groupBy(KEY).agg(F.max(F.struct(DATE, SEQ, *measures)).alias("row")).select(KEY, "row.*")
     _merge_stream(latest, root, LATEST, checkpoint)
@@ -94,7 +94,7 @@ def feature_refresh_stream(
 ) -> None:
     """Keep per-customer features current in the table ``FEATURES`` of the
     store at ``root``."""
-    clean = _clean(_source(spark, source_dir, files_per_batch)).dropDuplicates([SEQ])
+    clean = clean_rows(statement_source(spark, source_dir, files_per_batch)).dropDuplicates([SEQ])
     p2 = F.col("P_2")
     last_p2 = F.max(F.when(p2.isNotNull(), F.struct(F.col(DATE), F.col(SEQ), p2.alias("v"))))
     features = clean.groupBy(KEY).agg(
