@@ -1,12 +1,16 @@
 """Removing byte strings that occur more than once, by sorting suffixes one bucket at a time.
 
-The suffixes at the positions of a difference cover are ranked first, by a
-window short enough to fit into any match wherever it starts. A suffix with no
-repeated cover window nearby cannot begin a long match and never enters the
-sort. The others go to the bucket that owns their head, the first ``length``
-bytes, and each bucket is sorted alone: equal neighbours begin a repeated
-string. Of texts that are equal as a whole only one takes part, the rest are
-repeated from end to end. Memory is bounded by one bucket or one block of texts.
+The windows at the positions of a difference cover are named first, short enough
+to fit into any match wherever it starts. A suffix with no repeated cover window
+nearby cannot begin a long match and never enters the sort. Of texts that are
+equal as a whole only one takes part, the rest are repeated from end to end.
+
+The other suffixes go to the bucket that the least window name in their head,
+the first ``length`` bytes, points to. Neighbours mostly share it, so text
+travels in pieces of a few hundred bytes, and equal pieces are joined on the way.
+Each bucket is sorted alone: by the first bytes, and where those tie by the ranks
+of its own cover sample. Neighbours whose heads are equal byte by byte begin a
+repeated string. Memory is bounded by one bucket or one block of texts.
 """
 
 from __future__ import annotations
@@ -18,19 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.anchors import is_anchor, period_for
-from ledgerlens.llm.blocks import MESSAGE, answer_repeated, ask_repeated, cut, first_two, in_blocks, member, messages, told
+from ledgerlens.llm.blocks import MESSAGE, answer_repeated, ask_repeated, in_blocks, told
 from ledgerlens.llm.words import byte_values, covered, mix, text_buffer, windows
-from ledgerlens.workspace import cut_lineage
+from ledgerlens.workspace import cut_lineage, run_folder
 
 CHUNK = 1 << 17
-#: Bytes of a head's digest sent to its bucket, which the bucket's own number extends.
-KEY_BYTES = 7
-#: Bucket numbers of messages that only concern a block: texts held twice, there for the first
-#: time or not, and, from OWN down by block, its own suffixes.
-FIRST, COPY, OWN = -1, -2, -3
+#: Buckets for each block of texts; a suffix brings about four bytes of text to its bucket.
+BUCKETS_A_BLOCK = 4
+#: Period of the cover sample inside a bucket; suffixes are sorted by this many bytes before ranks decide.
+SORTED_BYTES = 31
+PIECES = "block long, bucket long, piece binary, copies long, places binary"
+#: Bucket numbers of messages to a block: texts held twice, there for the first time or not, and repeated pieces.
+FIRST, COPY, PIECE = -1, -2, -3
 
 
-def _cover_ranks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _cover_names(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the cover sample and the names its windows are ranked by."""
     period = period_for(length)
     size = length - max(period, 1) + 1
@@ -47,28 +53,136 @@ def _cover_ranks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     return np.concatenate(found), np.concatenate(names)
 
 
-def _heads(data: np.ndarray, runs: np.ndarray, length: int) -> np.ndarray:
-    """Digest of the ``length`` bytes from every position of the runs on."""
-    parts = [np.empty(0, np.uint64)]
-    for begin, end in runs:
-        for a in range(begin, end, CHUNK):
-            parts.append(windows(byte_values()[data[a : min(a + CHUNK, end) + length - 1]], length))
-    return np.concatenate(parts)
-
-
 def _runs(flags: np.ndarray) -> np.ndarray:
     """Begin and end of each run of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate(([0], flags.view(np.int8), [0]))))
     return edges.reshape(-1, 2)
 
 
-def _by_bucket(heads: np.ndarray, buckets: int) -> tuple[list[int], list[np.ndarray]]:
-    """Each head up to twice, sorted, for the bucket that owns it."""
-    heads = first_two(np.sort(heads))
-    bucket = (mix(heads ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    names, cuts = cut(bucket[order])
-    return names.tolist(), [heads[order[a:b]] for a, b in zip(cuts[:-1], cuts[1:])]
+def _least(names: np.ndarray, count: int) -> np.ndarray:
+    """The least of the ``count`` names from each position on."""
+    size = 1
+    while size * 2 <= count:
+        names = np.minimum(names[:-size], names[size:])
+        size *= 2
+    rest = count - size
+    return np.minimum(names[:-rest], names[rest:]) if rest else names
+
+
+def _cut_pieces(data: np.ndarray, runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and number of suffixes of each piece, at most ``length``, and the name that its heads share."""
+    size = length - max(period_for(length), 1) + 1
+    begins, counts, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for begin, end in runs:
+        for a in range(begin, end, CHUNK):
+            b = min(a + CHUNK, end)
+            owner = _least(mix(windows(byte_values()[data[a : b + length - 1]], size).copy()), length - size + 1)
+            border = np.concatenate(([0], np.flatnonzero(owner[1:] != owner[:-1]) + 1, [b - a]))
+            parts = -(-np.diff(border) // length)
+            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            first = np.repeat(border[:-1], parts) + nth * length
+            begins.append(a + first)
+            counts.append(np.minimum(np.repeat(border[1:], parts) - first, length))
+            owners.append(owner[first])
+    return np.concatenate(begins), np.concatenate(counts), np.concatenate(owners)
+
+
+def _sample_ranks(words: np.ndarray, size: int, depth: int) -> np.ndarray:
+    """Rank of the suffix at each cover position by its first ``depth`` bytes, found by doubling."""
+    at = np.flatnonzero(is_anchor(np.arange(size), SORTED_BYTES))
+    ranks = np.zeros(size + depth + SORTED_BYTES, np.int64)
+    order, new = _by_first_bytes(words, at)
+    ranks[at[order]] = np.cumsum(new)
+    known = SORTED_BYTES
+    while known < depth and not new.all():
+        keys = ranks[at] * (len(at) + 1) + ranks[at + known]
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        ranks[at[order]] = np.cumsum(new)
+        known *= 2
+    return ranks
+
+
+def _by_first_bytes(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of suffixes by their first bytes, and which of them differ there from the one before."""
+    keys = [words[at + k].astype(np.uint64) for k in range(0, SORTED_BYTES, 8)]
+    order = np.lexsort(keys[::-1])
+    new = np.zeros(len(at), bool)
+    new[:1] = True
+    for key in keys:
+        key = key[order]
+        new[1:] |= key[1:] != key[:-1]
+    return order, new
+
+
+def _settle_ties(suffixes: np.ndarray, new: np.ndarray, ranks: np.ndarray) -> None:
+    """Sort every run of tied suffixes in place, merging ever longer sorted parts of all runs at once.
+
+    Two suffixes reach positions of the cover after the same few bytes, and the ranks there decide.
+    """
+    residues = np.arange(SORTED_BYTES)
+    anchored = is_anchor(residues[:, None] + residues, SORTED_BYTES)  # by residue and step
+    step = np.argmax(anchored[:, None] & anchored[None], axis=2)
+
+    def before(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        steps = step[a % SORTED_BYTES, b % SORTED_BYTES]
+        return ranks[a + steps] < ranks[b + steps]
+
+    border = np.append(np.flatnonzero(new), len(new))
+    sizes = np.diff(border)
+    first, last = np.repeat(border[:-1], sizes), np.repeat(border[1:], sizes)
+    at, width = np.arange(len(new)), 1
+    while True:
+        tied = last - first > width
+        at, first, last = at[tied], first[tied], last[tied]
+        if not len(at):
+            return
+        part, place = np.divmod(at - first, width)
+        other = np.minimum(first + (part ^ 1) * width, last)
+        low, high, own = other.copy(), np.minimum(other + width, last), suffixes[at]
+        searching = np.flatnonzero(low < high)
+        while len(searching):
+            middle = (low[searching] + high[searching]) // 2
+            earlier = before(suffixes[middle], own[searching])
+            low[searching[earlier]] = middle[earlier] + 1
+            high[searching[~earlier]] = middle[~earlier]
+            searching = searching[low[searching] < high[searching]]
+        suffixes[first + (part & ~1) * width + place + low - other] = own
+        width *= 2
+
+
+def repeated_in_pieces(pieces: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
+    """Sort the suffixes of distinct UTF-8 pieces; runs of suffixes in each whose heads occur twice.
+
+    A piece of ``n + length - 1`` bytes has ``n`` suffixes; all of them are repeated if it has several copies.
+    """
+    # A byte that UTF-8 never uses and the piece's number end each piece, so no two suffixes are equal.
+    ends = (np.arange(len(pieces))[:, None] >> np.arange(42, -1, -7) & 127).astype(np.uint8)
+    text = b"".join(part for piece, end in zip(pieces, ends) for part in (piece, b"\xff", end.tobytes()))
+    sizes = np.array([len(p) for p in pieces]) + 8
+    begins = np.cumsum(sizes) - sizes
+    data = np.frombuffer(text + bytes(length + 2 * SORTED_BYTES), np.uint8)
+    words = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+
+    counts = sizes - 8 - length + 1
+    suffixes = np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
+    order, new = _by_first_bytes(words, suffixes)
+    suffixes = suffixes[order]
+    _settle_ties(suffixes, new, _sample_ranks(words, len(text), int(sizes.max()) + 8))
+
+    same = np.arange(1, len(suffixes))
+    for k in range(0, length, 8):
+        unit, k = (words, min(k, length - 8)) if length >= 8 else (data, k)
+        for j in [k] if length >= 8 else range(length):
+            same = same[unit[suffixes[same] + j] == unit[suffixes[same - 1] + j]]
+    repeated = np.zeros(len(text), bool)
+    repeated[suffixes[same]] = repeated[suffixes[same - 1]] = True
+    for piece in np.flatnonzero(copies > 1):
+        repeated[begins[piece] : begins[piece] + counts[piece]] = True
+    runs = _runs(repeated)
+    owner = np.searchsorted(begins, runs[:, 0], "right") - 1
+    return np.split(runs - begins[owner, None], np.searchsorted(owner, np.arange(1, len(pieces))))
 
 
 def _copies(blocks: DataFrame, length: int) -> DataFrame:
@@ -115,53 +229,52 @@ def remove_repeated_strings(
 
     def ask_cover(key: tuple[pa.Scalar, ...], table: pa.Table, copies: pa.Table) -> pa.Table:
         single, _, _ = _split(table, copies)
-        return ask_repeated(key[0].as_py(), _cover_ranks(*text_buffer(single["text"]), length)[1], buckets)
+        return ask_repeated(key[0].as_py(), _cover_names(*text_buffer(single["text"]), length)[1], buckets)
 
-    def ask_heads(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
-        block = key[0].as_py()
-        single, _, ranks = _split(table, replies)
+    def cut_pieces(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
+        single, _, names = _split(table, replies)
         data, offsets = text_buffer(single["text"])
-        at, names = _cover_ranks(data, offsets, length)
+        at, own = _cover_names(data, offsets, length)
         suffix = np.zeros(len(data), bool)
-        suffix[at[told(names, ranks, buckets)]] = True
+        suffix[at[told(own, names, buckets)]] = True
         suffix = np.ascontiguousarray(covered(suffix[::-1], period)[::-1])
         for end in offsets[1:]:  # heads end with their text
             suffix[max(end - length + 1, 0) : end] = False
-        runs = _runs(suffix)
-        names, keys = _by_bucket(_heads(data, runs, length), buckets)
-        packed = [k.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].ravel() for k in keys]
-        return messages([*names, OWN - block], [block] * (len(names) + 1), [*packed, runs.astype(np.int64)])
+        begins, counts, owners = _cut_pieces(data, _runs(suffix), length)
+        raw = data.tobytes()
+        pieces = pa.array([raw[a:b] for a, b in zip(begins.tolist(), (begins + counts + length - 1).tolist())], pa.binary())
+        pieces = pieces.dictionary_encode()
+        which = pieces.indices.to_numpy()
+        order = np.argsort(which, kind="stable")
+        copies = np.bincount(which, minlength=len(pieces.dictionary))
+        first = np.cumsum(copies) - copies
+        places = begins[order].astype(np.int64).tobytes()
+        bucket = (owners[order[first]] % np.uint64(BUCKETS_A_BLOCK * buckets)).astype(np.int64)
+        return pa.table(
+            {
+                "block": np.full(len(copies), key[0].as_py(), np.int64),
+                "bucket": bucket,
+                "piece": pieces.dictionary,
+                "copies": copies.astype(np.int64),
+                "places": pa.array([places[8 * a : 8 * (a + n)] for a, n in zip(first.tolist(), copies.tolist())], pa.binary()),
+            }
+        )
 
     def sort_bucket(table: pa.Table) -> pa.Table:
-        """Sort the heads of one bucket and tell each block, bit by bit, which of its heads are repeated."""
-        if table["bucket"][0].as_py() <= OWN:
-            return table
-        parts = [np.frombuffer(k, np.uint8).reshape(-1, KEY_BYTES) for k in table["keys"].to_pylist()]
-        keys = np.zeros((sum(map(len, parts)), 8), np.uint8)
-        keys[:, :KEY_BYTES] = np.concatenate(parts)
-        keys = keys.view(np.uint64).ravel()
-        order = np.argsort(keys)
-        same = keys[order[1:]] == keys[order[:-1]]
-        repeated = np.zeros(len(keys), bool)
-        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        bits = [np.packbits(f) for f in np.split(repeated, np.cumsum([len(p) for p in parts])[:-1])]
-        return messages(table["bucket"].to_pylist(), table["block"].to_pylist(), bits)
+        runs = repeated_in_pieces(table["piece"].to_pylist(), table["copies"].to_numpy(), length)
+        found = pa.table({"name": table["name"], "runs": pa.array([r.astype(np.int64).tobytes() for r in runs], pa.binary())})
+        return found.filter(pc.greater(pc.binary_length(found["runs"]), 0))
 
     def remove(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
         first = replies.filter(pc.equal(replies["bucket"], FIRST))["keys"].cast(pa.string())
         single, copies, replies = _split(table, replies)
         data, offsets = text_buffer(single["text"])
-        told_bits = dict(zip(replies["bucket"].to_pylist(), replies["keys"].to_pylist()))
-        runs = np.frombuffer(told_bits.pop(OWN - key[0].as_py(), b""), np.int64).reshape(-1, 2)
-        heads = _heads(data, runs, length)
-        repeated = [np.empty(0, np.uint64)]
-        for bucket, keys in zip(*_by_bucket(heads, buckets)):
-            bits = np.unpackbits(np.frombuffer(told_bits[bucket], np.uint8), count=len(keys))
-            repeated.append(keys[bits.astype(bool)])
-        begins = np.zeros(len(data), bool)
-        begins[np.concatenate([np.empty(0, np.int64), *(np.arange(a, b) for a, b in runs)])] = member(
-            heads, np.sort(np.concatenate(repeated))
-        )
+        change = np.zeros(len(data) + 1, np.int32)
+        for places, runs in zip(replies["keys"].to_pylist(), replies["extra"].to_pylist()):
+            spans = np.add.outer(np.frombuffer(places, np.int64), np.frombuffer(runs, np.int64))
+            change[spans[:, ::2]] += 1
+            change[spans[:, 1::2]] -= 1
+        begins = np.cumsum(change[:-1]) > 0
         gone = covered(begins, length)
         for text in np.flatnonzero(pc.is_in(single["body"], value_set=first.combine_chunks()).to_numpy()).tolist():
             gone[offsets[text] : offsets[text + 1]] = True
@@ -190,16 +303,23 @@ def remove_repeated_strings(
 
     texts = blocks.groupBy("block")
     copies = _copies(blocks, length)
-    ranks = (
+    names = (
         texts.cogroup(copies.groupBy("block")).applyInArrow(ask_cover, MESSAGE)
         .groupBy("bucket").applyInArrow(answer_repeated(np.uint32), MESSAGE)
     )
-    heads = (
-        texts.cogroup(ranks.unionAll(copies).groupBy("block")).applyInArrow(ask_heads, MESSAGE)
-        .groupBy("bucket").applyInArrow(sort_bucket, MESSAGE)
+    folder = run_folder(docs.sparkSession, "repeated-strings")
+    found = texts.cogroup(names.unionAll(copies).groupBy("block")).applyInArrow(cut_pieces, PIECES)
+    found.withColumn("name", F.unhex(F.md5("piece"))).write.parquet(folder)
+    pieces = docs.sparkSession.read.schema(PIECES + ", name binary").parquet(folder)
+    repeated = (
+        pieces.groupBy("bucket", "name", "piece").agg(F.sum("copies").alias("copies"))
+        .groupBy("bucket").applyInArrow(sort_bucket, "name binary, runs binary")
+    )
+    replies = pieces.join(repeated, "name").select(
+        F.lit(PIECE).cast("long").alias("bucket"), "block", F.col("places").alias("keys"), F.col("runs").alias("extra")
     )
     return (
-        texts.cogroup(heads.unionAll(copies).groupBy("block"))
+        texts.cogroup(replies.unionAll(copies).groupBy("block"))
         .applyInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("id", id_col)
     )
