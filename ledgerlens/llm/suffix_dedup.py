@@ -2,12 +2,14 @@
 
 The windows at the positions of a difference cover are named first, short enough
 to fit into any match wherever it starts. A suffix with no repeated cover window
-nearby cannot begin a long match and never enters the sort. Of texts that are
-equal as a whole only one takes part, the rest are repeated from end to end.
-
-The other suffixes go to the bucket that the least window name in their head,
-the first ``length`` bytes, points to. Neighbours mostly share it, so text
-travels in pieces of a few hundred bytes, and equal pieces are joined on the way.
+nearby cannot begin a long match and never enters the sort, nor does one whose
+head, its first ``length`` bytes, has a digest of its own: a phrase that half the
+corpus embeds in other words fills no bucket. Of texts that are equal as a whole
+only one takes part, the rest are repeated from end to end.
+
+The other suffixes go to the bucket that the least window name in their head
+points to. Neighbours mostly share it, so text travels in pieces of a few hundred
+bytes, and equal pieces are joined on the way.
 Each bucket is sorted alone: by the first bytes, and where those tie by the ranks
 of its own cover sample. Neighbours whose heads are equal byte by byte begin a
 repeated string. Memory is bounded by one bucket or one block of texts.
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.anchors import is_anchor, period_for
-from ledgerlens.llm.blocks import MESSAGE, answer_repeated, ask_repeated, in_blocks, told
+from ledgerlens.llm.blocks import MESSAGE, answer_repeated, ask_repeated, in_blocks, messages, told
 from ledgerlens.llm.words import byte_values, covered, mix, text_buffer, windows
 from ledgerlens.workspace import cut_lineage, run_folder
 
@@ -32,8 +34,9 @@ BUCKETS_A_BLOCK = 4
 #: Period of the cover sample inside a bucket; suffixes are sorted by this many bytes before ranks decide.
 SORTED_BYTES = 31
 PIECES = "block long, bucket long, piece binary, copies long, places binary"
-#: Bucket numbers of messages to a block: texts held twice, there for the first time or not, and repeated pieces.
-FIRST, COPY, PIECE = -1, -2, -3
+#: Bucket numbers of messages to a block: texts held twice, there for the first time or not, repeated pieces,
+#: and, from OWN down by block, its own suffixes.
+FIRST, COPY, PIECE, OWN = -1, -2, -3, -4
 
 
 def _cover_names(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +62,15 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2)
 
 
+def _heads(data: np.ndarray, runs: np.ndarray, length: int) -> np.ndarray:
+    """Digest of the ``length`` bytes from every position of the runs on."""
+    parts = [np.empty(0, np.uint64)]
+    for begin, end in runs:
+        for a in range(begin, end, CHUNK):
+            parts.append(mix(windows(byte_values()[data[a : min(a + CHUNK, end) + length - 1]], length).copy()))
+    return np.concatenate(parts)
+
+
 def _least(names: np.ndarray, count: int) -> np.ndarray:
     """The least of the ``count`` names from each position on."""
     size = 1
@@ -231,7 +243,8 @@ def remove_repeated_strings(
         single, _, _ = _split(table, copies)
         return ask_repeated(key[0].as_py(), _cover_names(*text_buffer(single["text"]), length)[1], buckets)
 
-    def cut_pieces(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
+    def ask_heads(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
+        block = key[0].as_py()
         single, _, names = _split(table, replies)
         data, offsets = text_buffer(single["text"])
         at, own = _cover_names(data, offsets, length)
@@ -240,6 +253,24 @@ def remove_repeated_strings(
         suffix = np.ascontiguousarray(covered(suffix[::-1], period)[::-1])
         for end in offsets[1:]:  # heads end with their text
             suffix[max(end - length + 1, 0) : end] = False
+        runs = _runs(suffix)
+        own = messages([OWN - block], [block], [np.empty(0, np.uint32)], [runs.astype(np.int64)])
+        return pa.concat_tables([ask_repeated(block, _heads(data, runs, length), buckets), own])
+
+    def answer_heads(table: pa.Table) -> pa.Table:
+        return table if table["bucket"][0].as_py() <= OWN else answer_repeated(np.uint32)(table)
+
+    def cut_pieces(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
+        single, _, heads = _split(table, replies)
+        data, _ = text_buffer(single["text"])
+        own = pc.less_equal(heads["bucket"], OWN)
+        runs = np.frombuffer(b"".join(heads.filter(own)["extra"].to_pylist()), np.int64).reshape(-1, 2)
+        suffix = np.zeros(len(data), bool)
+        entering = told(_heads(data, runs, length), heads.filter(pc.invert(own)), buckets)
+        done = 0
+        for begin, end in runs.tolist():
+            suffix[begin:end] = entering[done : done + end - begin]
+            done += end - begin
         begins, counts, owners = _cut_pieces(data, _runs(suffix), length)
         raw = data.tobytes()
         pieces = pa.array([raw[a:b] for a, b in zip(begins.tolist(), (begins + counts + length - 1).tolist())], pa.binary())
@@ -308,7 +339,11 @@ def remove_repeated_strings(
         .groupBy("bucket").applyInArrow(answer_repeated(np.uint32), MESSAGE)
     )
     folder = run_folder(docs.sparkSession, "repeated-strings")
-    found = texts.cogroup(names.unionAll(copies).groupBy("block")).applyInArrow(cut_pieces, PIECES)
+    heads = (
+        texts.cogroup(names.unionAll(copies).groupBy("block")).applyInArrow(ask_heads, MESSAGE)
+        .groupBy("bucket").applyInArrow(answer_heads, MESSAGE)
+    )
+    found = texts.cogroup(heads.unionAll(copies).groupBy("block")).applyInArrow(cut_pieces, PIECES)
     found.withColumn("name", F.unhex(F.md5("piece"))).write.parquet(folder)
     pieces = docs.sparkSession.read.schema(PIECES + ", name binary").parquet(folder)
     repeated = (
