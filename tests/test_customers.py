@@ -8,8 +8,9 @@ import pytest
 
 from compare import assert_matches
 from ledgerlens.operators import customers
-from ledgerlens.operators.customers import summarise_customers
+from ledgerlens.operators.customers import array_order, summarise_customers, summary_arrays, widened
 from ledgerlens.operators.history import with_order
+from ledgerlens.plans.summaries import snapshot_table
 
 STATS = ["mean", "std", "var", "min", "max", "median", "skew", "first", "last", "last_row", "diff1", "count", "nunique"]
 
@@ -42,3 +43,20 @@ def test_a_customer_may_span_batches(spark, statements):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     expected = statements.toPandas().groupby("customer_ID")["P_2"].count()
     assert dict(zip(found["customer_ID"], found["count"])) == expected.to_dict()
+
+
+def test_large_customers_have_the_same_wide_features(statements):
+    ordered, measures, stats = with_order(statements), ["D_63", "P_2", "B_1"], ["mean", "diff1", "count", "last_text"]
+    names = array_order(ordered, measures)
+    wide = [
+        widened(summary_arrays(ordered, measures, stats, bounded=b), names, [(m, s) for m in measures for s in stats]).toPandas()
+        for b in (True, False)
+    ]
+    assert wide[0]["D_63_last_text"].notna().any() and wide[0]["P_2_mean"].notna().any()
+    assert_matches(wide[0], wide[1], ["customer_ID"])
+
+
+def test_large_customers_have_the_same_snapshot(statements):
+    found = [snapshot_table(statements, hot).toPandas() for hot in (None, 12)]
+    assert found[0]["S_2_period"].max() == 23
+    assert_matches(found[0], found[1], ["customer_ID", "column_name"])
