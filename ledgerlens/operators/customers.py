@@ -5,7 +5,7 @@ then reads them in batches and computes a statistic for all measures of all
 customers with equally many statements at once. Statements are never turned
 into one row per measure, so neither the shuffle nor the sort grows with the
 number of measures. For customers that fit a task; statistics of larger ones
-come from ``operators.summaries.summarise``, which agrees with this module.
+come from ``operators.large_customers``, which agrees with this module.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.large_customers import COUNTS, summarise_large
 from ledgerlens.operators.panel import ORD, is_text, to_long
 from ledgerlens.operators.summaries import FROM_END, StatFn, summarise
 from ledgerlens.schema import KEY
 
 #: Values that are looked at together, at most, unless one measure of one customer has more.
 CELLS = 4_000_000
-COUNTS = ("count", "nunique")
 
 
 class Histories:
@@ -112,7 +112,7 @@ STATISTICS: dict[str, Callable] = {
     "nunique": Histories.nunique,
 }
 #: Statistics of text measures, by the one of their codes that they are read from.
-TEXTS = {"last_text": "last", "last_row_text": "last_row"}
+TEXTS = {"last_text": "last", "first_text": "first", "last_row_text": "last_row"}
 
 
 def _whole_customers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -214,23 +214,29 @@ def widened(arrays: DataFrame, names: Sequence[str], columns: Iterable[tuple[str
     return arrays.select(KEY, *others, *[F.get(s, F.lit(at[m])).alias(f"{m}_{s}") for m, s in columns])
 
 
-def summary_arrays(ordered: DataFrame, measures: Sequence[str], stats: Sequence[str], *, bounded: bool) -> DataFrame:
-    """One row per customer with an array over ``array_order`` for each statistic, however large the customer."""
+def summary_arrays(ordered: DataFrame, measures: Sequence[str], stats: Sequence[str] | Mapping[str, Iterable[str] | None], *,
+                   bounded: bool) -> DataFrame:
+    """One row per customer with an array over ``array_order`` for each
+    statistic, however large the customer. ``stats`` may map a statistic to the
+    measures it is wanted for; others may then be NULL in its array."""
+    names = list(stats)
     if bounded:
-        return customer_arrays(ordered, measures, stats)[0]
-    text = "last_text" in stats
-    rows = summarise(to_long(ordered, [KEY, ORD, FROM_END], measures), {s: None for s in stats if s != "last_text"}, text_last=text)
-    return packed(rows.withColumns({s: F.col(s).cast("double") for s in stats if s in COUNTS}), array_order(ordered, measures), stats)
+        return customer_arrays(ordered, measures, names)[0]
+    rows = summarise_large(ordered, measures, stats if isinstance(stats, Mapping) else dict.fromkeys(names))
+    return packed(rows.withColumns({s: F.col(s).cast("double") for s in names if s in COUNTS}), array_order(ordered, measures), names)
 
 
 def summarise_customers(ordered: DataFrame, measures: Sequence[str], stats: Mapping[str | StatFn, Iterable[str] | None], *,
                         text_last: bool = False, bounded: bool) -> DataFrame:
     """What ``summarise`` gives for the long form of ``ordered``. ``bounded``
     says that every customer fits a task."""
-    if not bounded or any(callable(s) for s in stats):
+    if any(callable(s) for s in stats):
         return summarise(to_long(ordered, [KEY, ORD, FROM_END], measures), stats, text_last=text_last, bounded=bounded)
     names = [*stats, *(["last_text"] if text_last else [])]
-    rows = unpacked(*customer_arrays(ordered, measures, names), names)
+    if bounded:
+        rows = unpacked(*customer_arrays(ordered, measures, names), names)
+    else:
+        rows = summarise_large(ordered, measures, dict(stats) | ({"last_text": None} if text_last else {}))
 
     def kept(name: str, columns: Iterable[str] | None):
         value = F.col(name).cast("long") if name in COUNTS else F.col(name)

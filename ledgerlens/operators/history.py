@@ -24,7 +24,7 @@ from ledgerlens.operators.panel import ORD
 from ledgerlens.operators.sequence import sequence
 from ledgerlens.operators.summaries import FROM_END
 from ledgerlens.schema import DATE, KEY, SEQ
-from ledgerlens.workspace import cut_lineage
+from ledgerlens.workspace import materialised
 
 
 def _windowed(panel: DataFrame, lag_date: bool) -> DataFrame:
@@ -68,7 +68,7 @@ def split_customers(panel: DataFrame, hot_threshold: int | None = None) -> tuple
     hot = hot_customers(panel, hot_threshold)
     if hot is None:
         return panel, None
-    panel = cut_lineage(panel)
+    panel = materialised(panel, "statements")
     return panel.join(hot, KEY, "left_anti"), panel.join(hot, KEY, "left_semi")
 
 
