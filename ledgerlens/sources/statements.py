@@ -89,10 +89,11 @@ def clean_statements(raw: DataFrame) -> DataFrame:
     """
     floats = set(_float_columns(raw))
     typed = valid_date_rows(raw)
-    # Copies of a statement share its id; a window over the id keeps one.
-    # Unlike an aggregate with one buffer per column, it sorts whole rows.
+    # Copies of a statement share its id; a window over the id keeps the one
+    # without another before it. Unlike a filter on row numbers, this sorts no
+    # whole rows before they are shuffled, where a task may read a large file.
     copies = Window.partitionBy(SEQ).orderBy(SEQ)
-    once = typed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    once = typed.withColumn("_earlier", F.lag(F.lit(True)).over(copies)).where(F.col("_earlier").isNull())
     return once.select(
         *[nan_to_null(F.col(c)).alias(c) if c in floats else F.col(c) for c in raw.columns]
     )

@@ -182,3 +182,11 @@ def test_hot_groups_take_the_sequence_path_with_equal_results(spark):
     q_split = sorted(tuple(r) for r in exact_quantiles(df.where("x is not null"), ["g"], "x", {"m": 0.5},
                                                         hot_threshold=50).collect())
     assert q_plain == q_split
+
+
+def test_repeats_are_removed_without_sorting_whole_files(spark, sf0001, capsys):
+    from ledgerlens.plans.common import train_panel
+
+    train_panel(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
