@@ -154,26 +154,14 @@ def summarise(
     return out.join(medians, [*by, "column_name"], "left").select(*by, "column_name", *names)
 
 
-def to_wide(stats_df: DataFrame, key: str, columns: list[str], stat_names: list[str]) -> DataFrame:
-    """Long statistics to one row per entity with ``<column>_<stat>`` columns."""
-    pivoted = stats_df.groupBy(key).pivot("column_name", columns).agg(
-        *[F.first(s).alias(s) for s in stat_names]
-    )
-    if len(stat_names) == 1:
-        pivoted = pivoted.select(key, *[F.col(c).alias(f"{c}_{stat_names[0]}") for c in columns])
-    return pivoted
-
-
-def from_wide(wide: DataFrame, key: str, columns: list[str], stat_names: list[str]) -> DataFrame:
-    """Inverse of ``to_wide``: one row per entity and column."""
+def from_wide(wide: DataFrame, key: str, columns: list[str], stat_names: list[str], others: Sequence[str] = ()) -> DataFrame:
+    """Columns ``<column>_<stat>`` of a wide table as one row per entity and column."""
     present = set(wide.columns)
     entries = []
     for c in columns:
-        fields = [
-            (F.col(f"`{c}_{s}`") if f"{c}_{s}" in present else F.lit(None)).alias(s) for s in stat_names
-        ]
-        entries.append(F.struct(F.lit(c).alias("column_name"), *fields))
-    return wide.select(key, F.inline(F.array(*entries)))
+        fields = [f"`{c}_{s}` AS `{s}`" if f"{c}_{s}" in present else f"NULL AS `{s}`" for s in stat_names]
+        entries.append(f"struct('{c}' AS column_name, {', '.join(fields)})")
+    return wide.selectExpr(*[f"`{c}`" for c in (key, *others)], f"inline(array({', '.join(entries)}))")
 
 
 def select_statistics(wide: DataFrame, stats: Sequence[str], keep: Sequence[str] = (KEY,)) -> DataFrame:

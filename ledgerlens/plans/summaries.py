@@ -18,7 +18,7 @@ from ledgerlens.functions.columns import divide
 from ledgerlens.operators.customers import array_order, summarise_customers, summary_arrays, unpacked, widened
 from ledgerlens.operators.history import per_customer, split_customers
 from ledgerlens.operators.panel import select_family, to_long
-from ledgerlens.operators.summaries import FROM_END, StatFn, summarise, to_wide
+from ledgerlens.operators.summaries import FROM_END, StatFn, from_wide, summarise
 from ledgerlens.plans.common import labels, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, in_list, long_all_cte, long_cte, statements_cte
 from ledgerlens.schema import CAT11, CAT12, DATE, KEY, LABEL, MEASURES, SEQ, family_of
@@ -58,14 +58,11 @@ def numeric_summary_table(panel: DataFrame, stats: list[str] = EIGHT_STATS) -> D
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight statistics of every numeric measure per customer. The long
-    statistics are written once; the wide feature table keyed by customer
-    is pivoted from them."""
+    """Eight statistics of every numeric measure per customer, written once as
+    the wide feature table keyed by customer."""
     panel = train_panel(spark, data_dir)
-    root = run_folder(spark, "numeric_summary")
-    long = _write_and_read(numeric_summary_long(panel), root + "/statistics")
-    to_wide(long, KEY, _numeric(panel), EIGHT_STATS).write.mode("errorifexists").parquet(root + "/features")
-    return long
+    features = _write_and_read(numeric_summary_table(panel), run_folder(spark, "numeric_summary") + "/features")
+    return from_wide(features, KEY, _numeric(panel), EIGHT_STATS)
 
 
 def custom_summary(spark: SparkSession, data_dir: str) -> DataFrame:
