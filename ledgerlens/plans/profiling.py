@@ -16,6 +16,7 @@ from ledgerlens.functions.columns import as_text, nan_to_null
 from ledgerlens.operators.hot import MIN_HOT_ROWS
 from ledgerlens.operators.panel import to_long
 from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.operators.values import value_counts as measure_values
 from ledgerlens.plans.common import labels, raw_train, test_panel, train_panel
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, long_cte, statements_cte
 from ledgerlens.plans.summaries import NUMERIC_SUMMARY_SQL, numeric_summary_table
@@ -239,20 +240,19 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "table_profile")
     # Quartiles of large columns read the statements several times.
     panel = _stored(train_panel(spark, data_dir), folder + "/statements")
-    long = to_long(panel, [], [m for m in MEASURES if m in panel.columns])
+    measures = [m for m in MEASURES if m in panel.columns]
+    long = to_long(panel, [], measures)
     present = F.col("value").isNotNull() | F.col("text_value").isNotNull()
-    # Of number and text one is always null; adding 0.0 makes -0.0 equal to 0.0.
-    number = F.when(present, F.coalesce(F.col("value") + 0.0, F.lit(0.0)))
+    distinct = measure_values({"statements": panel}, measures).groupBy("column_name").agg(F.count_if(present).alias("distinct"))
     basic = _stored(long.groupBy("column_name").agg(
         F.count("value").alias("_rows"),
         F.count(F.lit(1)).alias("statements"),
         F.count_if(~present).alias("nulls"),
-        F.count_distinct(number, F.coalesce("text_value", F.lit(""))).alias("distinct"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    ), folder + "/moments")
+    ).join(distinct, "column_name"), folder + "/moments")
     q = exact_quantiles(long.where("value is not null"), ["column_name"], "value",
                         {"q1": 0.25, "median": 0.5, "q3": 0.75}, hot_threshold=MIN_HOT_ROWS, extremes=basic)
     out = basic.join(q, "column_name", "left")
