@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.panel import to_long
 from ledgerlens.operators.sequence import sequence
+from ledgerlens.operators.values import value_counts
 from ledgerlens.plans.common import labels, test_panel, train_panel
 from ledgerlens.plans.metrics import auc_of
 from ledgerlens.plans.sqlparts import NUMERIC_NOT_CAT12, in_list, long_all_cte, long_cte, statements_cte
@@ -56,10 +56,7 @@ def drift_of(train: DataFrame, test: DataFrame, path: str) -> DataFrame:
     with a categorical value unseen in training.
 
     Statements are reduced to counts per distinct value, stored at ``path``."""
-    both = train.withColumn("_test", F.lit(0)).unionByName(test.withColumn("_test", F.lit(1)))
-    to_long(both, ["_test"], MEASURES).groupBy("column_name", "value", "text_value").agg(
-        F.sum(1 - F.col("_test")).alias("train"), F.sum("_test").alias("test")
-    ).write.parquet(path)
+    value_counts({"train": train, "test": test}, MEASURES).write.parquet(path)
     counts = train.sparkSession.read.parquet(path)
     missing = F.col("value").isNull() & F.col("text_value").isNull()
     sizes = counts.groupBy("column_name").agg(*[
