@@ -179,6 +179,25 @@ def test_tree_attributions_add_up_to_the_margin(spark):
     assert np.allclose(phi[:, counts == 0], 0.0)
 
 
+def test_tree_attributions_of_many_rows_are_looked_up():
+    import time
+
+    from ledgerlens.operators.trees import Tree, tree_shap
+
+    rng = np.random.default_rng(2)
+    depth, inner = 7, 2**7 - 1
+    left = np.where(np.arange(2 * inner + 1) < inner, np.arange(2 * inner + 1) * 2 + 1, -1)
+    feature = np.where(left >= 0, rng.integers(0, 30, len(left)), -1)
+    cover = np.concatenate([2.0 ** (depth - np.floor(np.log2(np.arange(inner) + 1))), np.ones(inner + 1)])
+    trees = [Tree(feature, rng.normal(size=len(left)), left, np.where(left >= 0, left + 1, -1), rng.normal(size=len(left)), cover, 0.05)] * 20
+    x = rng.normal(size=(8000, 30))
+    begun = time.process_time()
+    phi = tree_shap(trees, x)
+    # a polynomial for every row, leaf and feature took over 30 seconds
+    assert time.process_time() - begun < 12
+    assert np.allclose(phi[:50], tree_shap(trees, x[:50]))
+
+
 def test_stream_ingest_survives_restart_without_doubles(spark, sf0001):
     from ledgerlens.streaming.statements import ingest_stream
 
